@@ -462,6 +462,23 @@ SELECT batch_id, line_no, line FROM policy_lines
 WHERE NOT regexp_matches(line, '^\\s*$') AND NOT {_LINE_OBJECT}
 """
 
+STREAMING_POLICY_INTAKE_SQL = f"""
+SELECT submission_id, batch_id, line_no, CASE WHEN {_FAIL} THEN 'rejected' ELSE 'accepted' END AS outcome,
+       CAST({_FP} AS INTEGER) + CAST({_FQ} AS INTEGER) + CAST({_FA} AS INTEGER) AS error_count
+FROM policy_submissions
+"""
+
+STREAMING_DEDUPE_SUBMISSIONS_SQL = """
+SELECT DISTINCT submission_id, batch_id, line_no, policy_number, event_time FROM policy_submissions
+"""
+
+STREAMING_BATCH_AUDIT_SQL = f"""
+SELECT batch_id, count(*) AS rows, count(*) - CAST(count_if({_FAIL}) AS BIGINT) AS accepted_rows,
+       CAST(count_if({_FAIL}) AS BIGINT) AS rejected_rows,
+       CAST(sum(CAST({_FP} AS INTEGER) + CAST({_FQ} AS INTEGER) + CAST({_FA} AS INTEGER)) AS BIGINT) AS errors
+FROM policy_submissions GROUP BY batch_id
+"""
+
 QUERIES: dict[str, str] = {
     "validate_errors": VALIDATE_ERRORS_SQL,
     "validate_accepted": VALIDATE_ACCEPTED_SQL,
@@ -508,4 +525,7 @@ QUERIES: dict[str, str] = {
     "incremental_batch_intake": INCREMENTAL_BATCH_INTAKE_SQL,
     "restart_uncommitted_batches": RESTART_UNCOMMITTED_BATCHES_SQL,
     "scan_corrupt_lines": SCAN_CORRUPT_LINES_SQL,
+    "streaming_policy_intake": STREAMING_POLICY_INTAKE_SQL,
+    "streaming_dedupe_submissions": STREAMING_DEDUPE_SUBMISSIONS_SQL,
+    "streaming_batch_audit": STREAMING_BATCH_AUDIT_SQL,
 }
