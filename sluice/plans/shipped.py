@@ -6,6 +6,8 @@ rejected rows, stamps both with the ingestion time and writes both.
 
 from __future__ import annotations
 
+import copy
+
 from sluice.functions.rules import Check
 
 # The shipped checks, in the order their errors are reported.
@@ -51,17 +53,18 @@ def intake_document(
                     {
                         "name": "validation",
                         "type": "validate_fields",
-                        "params": {"input": source_name, "validations": validations or SHIPPED_VALIDATIONS},
+                        "params": {"input": source_name,
+                                   "validations": copy.deepcopy(validations or SHIPPED_VALIDATIONS)},
                     },
                     {
                         "name": "add_ingestion_date_ok",
                         "type": "add_fields",
-                        "params": {"input": "validation_ok", "addFields": STAMP_FIELDS},
+                        "params": {"input": "validation_ok", "addFields": copy.deepcopy(STAMP_FIELDS)},
                     },
                     {
                         "name": "add_ingestion_date_ko",
                         "type": "add_fields",
-                        "params": {"input": "validation_ko", "addFields": STAMP_FIELDS},
+                        "params": {"input": "validation_ko", "addFields": copy.deepcopy(STAMP_FIELDS)},
                     },
                 ],
                 "sinks": [
