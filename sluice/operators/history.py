@@ -16,7 +16,9 @@ ordered within ``(key, time bucket)`` groups:
 
 Every window is therefore bounded by one bucket of one key, and every join is
 keyed by (key, bucket) or (key, version), which spreads a hot key over many
-partitions.
+partitions.  The input, the marked rows and the versions each feed two
+branches of the plan, so they are checkpointed (to ``spark.checkpoint.dir``)
+once instead of being recomputed per branch; this also cuts the lineage.
 """
 
 from __future__ import annotations
@@ -26,9 +28,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _same(a: str, b: str) -> F.Column:
-    return F.col(a).eqNullSafe(F.col(b))
+from sluice.sources import fs
 
 
 def version_history(
@@ -44,9 +44,10 @@ def version_history(
     ``order`` lists the ordering columns (the first must be ``time_col``);
     ``valid_from`` is ``time_col`` of the version's first row.
     """
+    fs.ensure_checkpoint_dir(rows.sparkSession)
     df = rows.select(key, *dict.fromkeys(order + attrs + [time_col])).withColumn(
         "_bucket", F.floor(F.unix_micros(time_col) / F.lit(bucket_micros))
-    )
+    ).checkpoint()
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order)
     ordered = df.withColumn("_rn", F.row_number().over(in_bucket))
     for a in attrs:
@@ -67,7 +68,7 @@ def version_history(
     unchanged = reduce(lambda x, y: x & y, [F.col(a).eqNullSafe(prev[a]) for a in attrs])
     marked = joined.withColumn("_start", (~has_prev | ~unchanged).cast("int")).select(
         key, "_bucket", "_rn", *dict.fromkeys(order + attrs + [time_col]), "_start"
-    )
+    ).checkpoint()
 
     # Version number = starts in earlier buckets + running starts in this bucket.
     starts = marked.groupBy(key, "_bucket").agg(F.sum("_start").alias("_s"))
@@ -83,7 +84,7 @@ def version_history(
     versions = versions.select(
         key, "version", F.col(f"_first.{time_col}").alias("valid_from"),
         *[F.col(f"_first._v_{a}").alias(a) for a in attrs], "rows",
-    )
+    ).checkpoint()
     following = versions.select(
         F.col(key).alias("_k"), (F.col("version") - 1).alias("_pv"), F.col("valid_from").alias("valid_to")
     )

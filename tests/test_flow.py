@@ -42,6 +42,7 @@ def test_golden_sample(spark, tmp_path):
     doc = intake_document(str(tmp_path / "in" / "*.jsonl"), str(tmp_path / "ok"), str(tmp_path / "ko"))
     result = run_flow(spark, doc, run_time=RUN_TIME)
     assert result.counts["raw-ok"] == 3 and result.counts["raw-ko"] == 6
+    assert result.counts["policy_inputs"] == 9 and result.counts["validation_ok"] == 3
     ok = spark.read.schema("driver_age bigint, plate_number string, policy_number string, ingestion_dt string").json(str(tmp_path / "ok"))
     ko = spark.read.schema(f"driver_age bigint, plate_number string, policy_number string, validation_errors {ERR}, ingestion_dt string").json(str(tmp_path / "ko"))
     assert result.datasets["add_ingestion_date_ok"].columns == ["driver_age", "plate_number", "policy_number", "ingestion_dt"]
