@@ -277,3 +277,36 @@ def field_completeness_profile(spark: SparkSession, tables_dir: str) -> DataFram
             )
         )
     return df.agg(*aggs).select(F.inline(F.array(*entries)))
+
+
+def broker_weekly_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sending broker and UTC week of arrival (weeks start on Monday): rows, rejects and top error field.
+
+    The top error field is the field with the most failures that week (ties by
+    field name); null when nothing failed.  Records are counted per batch
+    first, then batch totals are rolled up per broker and week.
+    """
+    df = _subs(spark, tables_dir)
+    bound = bind(df, SHIPPED_CHECKS)
+    per_batch = df.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(any_failure(bound)).alias("rejected_rows"),
+        F.min("received_at").alias("received_at"),
+        *[F.count_if(b.fails).alias(f"f{i}") for i, b in enumerate(bound)],
+    )
+    batches = _batches(spark, tables_dir).select("batch_id", "broker_id")
+    day = utc_date("received_at")
+    week = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+    weekly = per_batch.join(batches, "batch_id", "left").groupBy("broker_id", week.alias("week_start")).agg(
+        F.sum("rows").alias("rows"), F.sum("rejected_rows").alias("rejected_rows"),
+        *[F.sum(f"f{i}").alias(f"f{i}") for i in range(len(bound))],
+    )
+    ranked = F.sort_array(F.array(*[
+        F.struct((-F.col(f"f{i}")).alias("neg"), F.lit(b.check.field).alias("field"))
+        for i, b in enumerate(bound)
+    ]))[0]
+    return weekly.select(
+        "broker_id", "week_start", "rows", "rejected_rows",
+        (F.col("rejected_rows") / F.col("rows")).alias("reject_rate"),
+        F.when(ranked["neg"] < 0, ranked["field"]).alias("top_error_field"),
+    )

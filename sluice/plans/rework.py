@@ -140,3 +140,26 @@ def restart_uncommitted_batches(spark: SparkSession, tables_dir: str, state_dir:
     )
     write_frame(new_runs, f"{state}/ingest_runs", "parquet", "append", sink_name="runs")
     return result
+
+
+def quarantine_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch: how much of its quarantine is waiting, corrected, still failing or carrying stale errors.
+
+    ``stale_errors`` counts rows whose recorded error list is non-empty although
+    their current values pass the shipped checks, so a rerun would release
+    them.  ``oldest_ingestion_dt`` is the earliest rejection stamp still waiting.
+    """
+    from sluice.functions.rules import bind
+    from sluice.operators.validate import any_failure
+
+    q = load_table(spark, tables_dir, "quarantined_policies")
+    failing = any_failure(bind(q, SHIPPED_CHECKS))
+    corrected = F.col("corrected_at").isNotNull()
+    return q.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("quarantined_rows"),
+        F.count_if(corrected).alias("corrected_rows"),
+        F.count_if(corrected & failing).alias("corrected_still_failing"),
+        F.count_if(~corrected).alias("never_corrected"),
+        F.count_if((F.coalesce(F.size("validation_errors"), F.lit(0)) > 0) & ~failing).alias("stale_errors"),
+        F.min("ingestion_dt").alias("oldest_ingestion_dt"),
+    )

@@ -479,6 +479,35 @@ SELECT batch_id, count(*) AS rows, count(*) - CAST(count_if({_FAIL}) AS BIGINT)
 FROM policy_submissions GROUP BY batch_id
 """
 
+QUARANTINE_AGING_SQL = f"""
+SELECT batch_id, count(*) AS quarantined_rows,
+       CAST(count_if(corrected_at IS NOT NULL) AS BIGINT) AS corrected_rows,
+       CAST(count_if(corrected_at IS NOT NULL AND {_FAIL}) AS BIGINT) AS corrected_still_failing,
+       CAST(count_if(corrected_at IS NULL) AS BIGINT) AS never_corrected,
+       CAST(count_if(coalesce(len(validation_errors), 0) > 0 AND NOT {_FAIL}) AS BIGINT) AS stale_errors,
+       min(ingestion_dt) AS oldest_ingestion_dt
+FROM quarantined_policies GROUP BY batch_id
+"""
+
+BROKER_WEEKLY_QUALITY_SQL = f"""
+WITH s AS (SELECT s.*, b.broker_id FROM policy_submissions s LEFT JOIN intake_batches b USING (batch_id)),
+p AS (SELECT s.batch_id, any_value(broker_id) AS broker_id, count(*) AS rows,
+             CAST(count_if({_FAIL}) AS BIGINT) AS rejected_rows, min(received_at) AS received_at,
+             CAST(count_if({_FP}) AS BIGINT) AS fp, CAST(count_if({_FQ}) AS BIGINT) AS fq,
+             CAST(count_if({_FA}) AS BIGINT) AS fa
+      FROM s GROUP BY s.batch_id),
+w AS (SELECT broker_id, CAST(date_trunc('week', CAST(timezone('UTC', received_at) AS DATE)) AS DATE) AS week_start,
+             CAST(sum(rows) AS BIGINT) AS rows, CAST(sum(rejected_rows) AS BIGINT) AS rejected_rows,
+             sum(fp) AS fp, sum(fq) AS fq, sum(fa) AS fa
+      FROM p GROUP BY 1, 2)
+SELECT broker_id, week_start, rows, rejected_rows, rejected_rows / rows AS reject_rate,
+       CASE WHEN greatest(fp, fq, fa) = 0 THEN NULL
+            WHEN fa = greatest(fp, fq, fa) THEN 'driver_age'
+            WHEN fq = greatest(fp, fq, fa) THEN 'plate_number'
+            ELSE 'policy_number' END AS top_error_field
+FROM w
+"""
+
 QUERIES: dict[str, str] = {
     "validate_errors": VALIDATE_ERRORS_SQL,
     "validate_accepted": VALIDATE_ACCEPTED_SQL,
@@ -528,4 +557,6 @@ QUERIES: dict[str, str] = {
     "streaming_policy_intake": STREAMING_POLICY_INTAKE_SQL,
     "streaming_dedupe_submissions": STREAMING_DEDUPE_SUBMISSIONS_SQL,
     "streaming_batch_audit": STREAMING_BATCH_AUDIT_SQL,
+    "quarantine_aging": QUARANTINE_AGING_SQL,
+    "broker_weekly_quality": BROKER_WEEKLY_QUALITY_SQL,
 }
