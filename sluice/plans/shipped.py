@@ -38,7 +38,7 @@ def intake_document(
     save_mode: str = "overwrite",
     schema=None,
     validations: list[dict] | None = None,
-    flow_name: str = "motor_policy_ingestion",
+    flow_name: str = "policy_intake",
 ) -> dict:
     """The shipped flow: validate, stamp both sides, write both sides."""
     source = {"name": source_name, "path": source_path, "format": source_format}
@@ -57,26 +57,26 @@ def intake_document(
                                    "validations": copy.deepcopy(validations or SHIPPED_VALIDATIONS)},
                     },
                     {
-                        "name": "add_ingestion_date_ok",
+                        "name": "stamp_accepted",
                         "type": "add_fields",
                         "params": {"input": "validation_ok", "addFields": copy.deepcopy(STAMP_FIELDS)},
                     },
                     {
-                        "name": "add_ingestion_date_ko",
+                        "name": "stamp_rejected",
                         "type": "add_fields",
                         "params": {"input": "validation_ko", "addFields": copy.deepcopy(STAMP_FIELDS)},
                     },
                 ],
                 "sinks": [
                     {
-                        "input": "add_ingestion_date_ok",
+                        "input": "stamp_accepted",
                         "name": "raw-ok",
                         "paths": [ok_path],
                         "format": sink_format,
                         "saveMode": save_mode,
                     },
                     {
-                        "input": "add_ingestion_date_ko",
+                        "input": "stamp_rejected",
                         "name": "raw-ko",
                         "paths": [ko_path],
                         "format": sink_format,

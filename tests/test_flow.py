@@ -45,8 +45,8 @@ def test_golden_sample(spark, tmp_path):
     assert result.counts["policy_inputs"] == 9 and result.counts["validation_ok"] == 3
     ok = spark.read.schema("driver_age bigint, plate_number string, policy_number string, ingestion_dt string").json(str(tmp_path / "ok"))
     ko = spark.read.schema(f"driver_age bigint, plate_number string, policy_number string, validation_errors {ERR}, ingestion_dt string").json(str(tmp_path / "ko"))
-    assert result.datasets["add_ingestion_date_ok"].columns == ["driver_age", "plate_number", "policy_number", "ingestion_dt"]
-    assert result.datasets["add_ingestion_date_ko"].columns[-2:] == ["validation_errors", "ingestion_dt"]
+    assert result.datasets["stamp_accepted"].columns == ["driver_age", "plate_number", "policy_number", "ingestion_dt"]
+    assert result.datasets["stamp_rejected"].columns[-2:] == ["validation_errors", "ingestion_dt"]
     assert sorted(r.policy_number for r in ok.collect()) == ["11111", "22222", "54321"]
     errs = {(r.policy_number, r.plate_number): [e.field for e in r.validation_errors] for r in ko.collect()}
     assert errs[("", "")] in (["policy_number", "plate_number"], ["policy_number", "plate_number", "driver_age"])
