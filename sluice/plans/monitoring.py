@@ -237,14 +237,22 @@ def broker_reference_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("batch_id", "broker_id", problem.alias("problem")).filter(F.col("problem").isNotNull())
 
 
-def broker_activity_sessions(spark: SparkSession, tables_dir: str, gap: str = "30 minutes") -> DataFrame:
-    """Each broker's batch arrivals grouped into sessions split by quiet gaps of ``gap`` or more."""
+def broker_activity_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each broker's batch arrivals grouped into sessions split by quiet gaps of ``gap_minutes`` or more.
+
+    Spark's session window joins two arrivals exactly one gap apart, so it
+    runs with a gap one microsecond shorter; the session end is the last
+    arrival plus the full gap.
+    """
+    gap_micros = gap_minutes * 60_000_000
     batches = _batches(spark, tables_dir).filter(F.col("broker_id").isNotNull())
-    sessions = batches.groupBy("broker_id", F.session_window("received_at", gap).alias("s")).agg(
+    window = F.session_window("received_at", f"{gap_micros - 1} microseconds").alias("s")
+    sessions = batches.groupBy("broker_id", window).agg(
         F.count(F.lit(1)).alias("batches"), F.sum("declared_rows").alias("declared_rows")
     )
     return sessions.select(
-        "broker_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+        "broker_id", F.col("s.start").alias("session_start"),
+        F.timestamp_micros(F.unix_micros("s.end") + F.lit(1)).alias("session_end"),
         "batches", "declared_rows",
     )
 

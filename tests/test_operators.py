@@ -100,3 +100,17 @@ def test_distinct_estimate_and_quantiles_within_tolerance(spark, sf_dir):
         assert abs(r.distinct_policies - r.n) <= 0.05 * r.n
     sample = sketches.sample_errors_for_review(spark, sf_dir)
     assert sample.count() == sketches.sample_errors_for_review(spark, sf_dir).count()
+
+
+def test_sessions_split_at_a_gap_of_exactly_thirty_minutes(spark, tmp_path):
+    from sluice.plans.monitoring import broker_activity_sessions
+
+    # Made-up arrivals: 0, 29:59.999999 (same session), then exactly 30 minutes later (new session).
+    rows = [(1, 7, "2026-01-01 00:00:00", 10), (2, 7, "2026-01-01 00:29:59.999999", None),
+            (3, 7, "2026-01-01 00:59:59.999999", 5), (4, None, "2026-01-01 00:10:00", 1)]
+    df = spark.createDataFrame(rows, "batch_id long, broker_id long, t string, declared_rows long")
+    df.withColumn("received_at", F.to_timestamp("t")).drop("t").write.parquet(str(tmp_path / "intake_batches.parquet"))
+    got = sorted((str(r.session_start), str(r.session_end), r.batches, r.declared_rows)
+                 for r in broker_activity_sessions(spark, str(tmp_path)).collect())
+    assert got == [("2026-01-01 00:00:00", "2026-01-01 00:59:59.999999", 2, 10),
+                   ("2026-01-01 00:59:59.999999", "2026-01-01 01:29:59.999999", 1, 5)]
