@@ -152,3 +152,17 @@ def test_check_document_reports_locations():
     assert ("dataflows[0].transformations[0].params.validations[0].validations[0]", "unknown_rule") in problems
     assert ("dataflows[0].sinks[0].saveMode", "unknown_save_mode") in problems
     assert check_document('{"dataflows": [') == [("", "unparseable")]
+
+
+def test_text_source_and_sink(spark, tmp_path):
+    land(str(tmp_path / "in"), ["alpha", "", "  ", "beta"], "lines.txt")
+    doc = {"dataflows": [{
+        "name": "text-lines",
+        "sources": [{"name": "raw", "path": str(tmp_path / "in"), "format": "TEXT"}],
+        "transformations": [{"name": "check", "type": "validate_fields",
+                             "params": {"input": "raw", "validations": [{"field": "value", "validations": ["notEmpty"]}]}}],
+        "sinks": [{"input": "check_ok", "name": "kept", "paths": [str(tmp_path / "ok")], "format": "text",
+                   "saveMode": "overwrite"}]}]}
+    result = run_flow(spark, doc)
+    assert result.counts["kept"] == 3
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "ok")).collect()) == ["  ", "alpha", "beta"]
