@@ -11,13 +11,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sluice.functions.rules import Check, bind
 from sluice.functions.stamps import format_stamp
 from sluice.functions.timecols import utc_date
 from sluice.operators.fields import add_fields
-from sluice.operators.validate import any_failure, error_rows, errors_column, split, with_outcome
+from sluice.operators.validate import any_failure, error_rows, split, with_outcome
 from sluice.plans.flow import run_flow
 from sluice.plans.shipped import AGE_RANGE_CHECKS, SHIPPED_CHECKS, SHIPPED_VALIDATIONS, STAMP_FIELDS, intake_document
 from sluice.sources import fs
@@ -26,7 +25,6 @@ from sluice.sources.writers import normalize_mode, write_frame
 
 KEYS = ["submission_id", "batch_id", "line_no"]
 RECORD_FIELDS = KEYS + ["policy_number", "driver_age", "plate_number"]
-ERRORS_DDL = "array<struct<field:string,rule:string,message:string>>"
 
 
 def submissions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from sluice.functions.rules import Check, RuleError
 from sluice.operators.validate import annotate, error_rows, split
@@ -111,3 +110,17 @@ def test_validation_plan_has_no_shuffle_or_python(spark, tmp_path):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan and "Python" not in plan
         assert "PushedFilters: [" in plan and "PushedFilters: []" not in plan
+
+
+def test_building_a_split_starts_no_job(spark, tmp_path):
+    path = str(tmp_path / "t")
+    spark.createDataFrame([(1, "a", None)], "id int, s string, n bigint").write.parquet(path)
+    df = spark.read.parquet(path)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("split-build", "building a split")
+    try:
+        ok, ko = split(df, [Check("s", "notEmpty"), Check("n", "notNull"), Check("n", "min:1")])
+        annotate(df, [Check("s", "notEmpty")])
+        assert tracker.getJobIdsForGroup("split-build") == []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
