@@ -12,10 +12,11 @@ data:
 
 * ``partials/epoch=N``: per window, kept rows, kept rejected rows, dropped rows;
 * ``late/epoch=N``: the dropped rows themselves;
-* ``marks/epoch=N``: the largest event time of the trigger, written last.
+* ``marks/epoch=N``: the largest event time seen up to this trigger, written last.
 
-The watermark for epoch N is read from the marks of epochs before N, and the
-final counts are the sums of all partials, so window state survives restarts.
+The watermark for epoch N comes from the mark of epoch N - 1 (a running
+maximum, so one small read per trigger), and the final counts are the sums
+of all partials, so window state survives restarts.
 """
 
 from __future__ import annotations
@@ -43,14 +44,21 @@ def windowed_counts_with_lateness(
     tagged = stream.withColumn("_failed", any_failure(bound))
     delay = int(delay_hours * MICROS_PER_HOUR)
 
+    def previous_max(epoch: int, marks_path: str):
+        """Largest event time of all earlier epochs (the running maximum kept in each mark)."""
+        if epoch == 0 or not fs.exists(spark, marks_path):
+            return None
+        prev = f"{marks_path}/epoch={epoch - 1}"
+        if fs.exists(spark, prev):
+            return spark.read.parquet(prev).first()["max_micros"]
+        earlier = spark.read.parquet(marks_path).filter(F.col("epoch") < epoch)
+        return earlier.select(F.max("max_micros")).first()[0]
+
     def process(batch: DataFrame, epoch: int) -> None:
         marks_path = f"{out_dir}/marks"
-        watermark = None
-        if fs.exists(spark, marks_path):
-            earlier = spark.read.parquet(marks_path).filter(F.col("epoch") < epoch)
-            watermark = earlier.select(F.max("max_micros")).first()[0]
+        seen = previous_max(epoch, marks_path)
         micros = F.unix_micros(time_col)
-        late = F.lit(False) if watermark is None else micros < F.lit(int(watermark) - delay)
+        late = F.lit(False) if seen is None else micros < F.lit(int(seen) - delay)
         rows = batch.withColumn("_late", late).withColumn("window_start", utc_hour_start(time_col))
         rows = rows.persist()
         try:
@@ -63,8 +71,8 @@ def windowed_counts_with_lateness(
             rows.filter(F.col("_late")).drop("_late", "_failed").write.mode("overwrite").parquet(
                 f"{out_dir}/late/epoch={epoch}"
             )
-            mark = rows.agg(F.max(micros).alias("max_micros"))
-            mark.write.mode("overwrite").parquet(f"{marks_path}/epoch={epoch}")
+            running = F.greatest(F.max(micros), F.lit(seen).cast("bigint")) if seen is not None else F.max(micros)
+            rows.agg(running.alias("max_micros")).write.mode("overwrite").parquet(f"{marks_path}/epoch={epoch}")
         finally:
             rows.unpersist()
 
