@@ -20,7 +20,7 @@ from sluice.operators.validate import any_failure, error_rows, split, with_outco
 from sluice.plans.flow import run_flow
 from sluice.plans.shipped import AGE_RANGE_CHECKS, SHIPPED_CHECKS, SHIPPED_VALIDATIONS, STAMP_FIELDS, intake_document
 from sluice.sources import fs
-from sluice.sources.readers import load_table
+from sluice.sources.readers import CSV_READ_BACK, load_table
 from sluice.sources.writers import normalize_mode, write_frame
 
 KEYS = ["submission_id", "batch_id", "line_no"]
@@ -331,7 +331,8 @@ def scan_formats(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
         name = fmt.lower()
         path = f"{out}/{name}"
         write_frame(df, path, name, "overwrite", sink_name=name)
-        back = read_source(spark, {"name": name, "path": path, "format": name, "schema": df.schema})
+        back = read_source(spark, {"name": name, "path": path, "format": name, "schema": df.schema,
+                                   "options": CSV_READ_BACK if name == "csv" else None})
         fp = _fingerprint(back)
         same = (
             (fp["n"] == reference.select("n").scalar())
@@ -363,7 +364,8 @@ def sink_formats(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
         write_frame(ko, path, name, "overwrite", sink_name=name)
         flat = name in ("csv", "text")
         schema = "submission_id bigint, validation_errors string" if flat else ko.schema
-        back = read_source(spark, {"name": name, "path": path, "format": name, "schema": schema})
+        back = read_source(spark, {"name": name, "path": path, "format": name, "schema": schema,
+                                   "options": CSV_READ_BACK if name == "csv" else None})
         text = F.col("validation_errors") if flat else F.to_json("validation_errors")
         parts.append(back.select(F.lit(name).alias("format"), "submission_id", text.alias("errors_json")))
     combined = parts[0]

@@ -34,12 +34,6 @@ def has_glob(path: str) -> bool:
     return any(ch in path for ch in "*?[{")
 
 
-def glob_matches(spark: SparkSession, pattern: str) -> list[str]:
-    fs, p = _fs_path(spark, pattern)
-    found = fs.globStatus(p)
-    return [] if found is None else [str(s.getPath().toString()) for s in found]
-
-
 def list_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, str]]:
     """(name, full path) of the plain files directly in ``folder``."""
     fs, p = _fs_path(spark, folder)

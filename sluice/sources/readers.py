@@ -45,9 +45,11 @@ FORMAT_READ_DEFAULTS = {
         "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "multiLine": "true",
     },
 }
+# Reading back CSV written by this package: quoted values may hold line breaks.
+# multiLine makes each file one split, which suits Spark's own bounded part files.
+CSV_READ_BACK = {"multiLine": "true"}
 
 
 class SourceError(ValueError):
@@ -68,15 +70,13 @@ def resolve_path(path: str, base_path: str | None) -> str:
 def read_source(spark: SparkSession, spec: dict, *, base_path: str | None = None) -> DataFrame:
     """Read one source entry ``{name, path, format[, schema][, options]}``.
 
-    A path pattern that matches nothing raises instead of giving no rows.
+    A path or pattern that matches nothing raises :class:`SourceError` instead
+    of giving no rows.  Listing is left to Spark's file index.
     """
+    from pyspark.errors import AnalysisException
+
     fmt = str(spec["format"]).lower()
     path = resolve_path(spec["path"], base_path)
-    if fs.has_glob(path):
-        if not fs.glob_matches(spark, path):
-            raise SourceError(f"source {spec.get('name')!r}: no file matches {path}")
-    elif not fs.exists(spark, path):
-        raise SourceError(f"source {spec.get('name')!r}: path does not exist: {path}")
     reader = spark.read.format(fmt)
     opts = dict(FORMAT_READ_DEFAULTS.get(fmt, {}))
     opts.update({k: str(v) for k, v in (spec.get("options") or {}).items()})
@@ -84,7 +84,12 @@ def read_source(spark: SparkSession, spec: dict, *, base_path: str | None = None
         reader = reader.schema(spec["schema"])
     elif fmt == "csv":
         opts.setdefault("inferSchema", "true")
-    return reader.options(**opts).load(path)
+    try:
+        return reader.options(**opts).load(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            raise SourceError(f"source {spec.get('name')!r}: nothing matches {path}") from exc
+        raise
 
 
 def read_jsonl(spark: SparkSession, path: str, schema=None, **options) -> DataFrame:
