@@ -37,9 +37,11 @@ def land(folder, rows, name="sample.jsonl"):
 ERR = "array<struct<field:string,rule:string,message:string>>"
 
 
-def test_golden_sample(spark, tmp_path):
+@pytest.mark.parametrize("persist", [False, True])
+def test_golden_sample(spark, tmp_path, persist):
     land(str(tmp_path / "in"), SAMPLE)
     doc = intake_document(str(tmp_path / "in" / "*.jsonl"), str(tmp_path / "ok"), str(tmp_path / "ko"))
+    doc["dataflows"][0]["sources"][0]["persist"] = persist
     result = run_flow(spark, doc, run_time=RUN_TIME)
     assert result.counts["raw-ok"] == 3 and result.counts["raw-ko"] == 6
     assert result.counts["policy_inputs"] == 9 and result.counts["validation_ok"] == 3
