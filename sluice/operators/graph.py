@@ -19,12 +19,17 @@ and one small action per round checks convergence.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.sources import fs
 
 
+log = logging.getLogger(__name__)
+
+
 class NoConvergence(RuntimeError):
     """The propagation did not settle within the allowed rounds."""
 
@@ -46,7 +51,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         .withColumnRenamed("u", "node")
         .checkpoint()
     )
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         neighbour_min = (
             both.join(labels.withColumnRenamed("node", "v").withColumnRenamed("label", "nl"), "v")
             .groupBy("u")
@@ -70,6 +75,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
             .count()
         )
         labels = jumped
+        log.info("components round %d: %s", round_no, "settled" if changed == 0 else "labels changed")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
     raise NoConvergence(f"components did not settle in {max_rounds} rounds")

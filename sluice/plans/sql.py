@@ -508,6 +508,21 @@ SELECT broker_id, week_start, rows, rejected_rows, rejected_rows / rows AS rejec
 FROM w
 """
 
+PLATES_SHARED_ACROSS_POLICIES_SQL = """
+SELECT plate_number, count(DISTINCT policy_number) AS policies, min(policy_number) AS first_policy
+FROM policy_master WHERE is_active AND plate_number IS NOT NULL AND trim(plate_number, ' ') <> ''
+GROUP BY plate_number HAVING count(DISTINCT policy_number) >= 2
+"""
+
+BATCH_SLA_BREACHES_SQL = """
+WITH c AS (SELECT batch_id, min({'f': finished_at, 'a': attempt}) AS c FROM ingest_runs
+           WHERE lower(status) = 'committed' AND finished_at IS NOT NULL GROUP BY batch_id)
+SELECT b.batch_id, b.broker_id, b.received_at,
+       (epoch_us(c.c.f) - epoch_us(b.received_at)) / 3600000000.0 AS latency_hours, c.c.a AS attempts
+FROM intake_batches b JOIN c USING (batch_id)
+WHERE (epoch_us(c.c.f) - epoch_us(b.received_at)) / 3600000000.0 > 24
+"""
+
 QUERIES: dict[str, str] = {
     "validate_errors": VALIDATE_ERRORS_SQL,
     "validate_accepted": VALIDATE_ACCEPTED_SQL,
@@ -559,4 +574,6 @@ QUERIES: dict[str, str] = {
     "streaming_batch_audit": STREAMING_BATCH_AUDIT_SQL,
     "quarantine_aging": QUARANTINE_AGING_SQL,
     "broker_weekly_quality": BROKER_WEEKLY_QUALITY_SQL,
+    "plates_shared_across_policies": PLATES_SHARED_ACROSS_POLICIES_SQL,
+    "batch_sla_breaches": BATCH_SLA_BREACHES_SQL,
 }
