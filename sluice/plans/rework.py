@@ -47,19 +47,25 @@ def quarantine_release(spark: SparkSession, tables_dir: str, state_dir: str | No
                        run_time: datetime | str | None = None) -> DataFrame:
     """Release steward-corrected quarantined rows that now pass into the accepted output.
 
-    Released rows are appended to ``<state_dir>/accepted``; the quarantine is
+    Released rows are added to ``<state_dir>/accepted`` and the quarantine is
     republished without them (``<state_dir>/quarantine``, replaced
     atomically), so a rerun reads the smaller quarantine and releases nothing
     twice.  The first run starts from the ``quarantined_policies`` table.
+    Each run's released rows go to a partition named after the quarantine
+    version it read, overwritten on rerun, so a run that stops between the
+    two writes and is rerun does not add its rows twice.
     """
     state = _out(spark, state_dir, "quarantine_release")
+    current_path = snapshots.current_path(spark, f"{state}/quarantine")
+    source_version = current_path.rsplit("/", 1)[1] if current_path else "initial"
     current = snapshots.read_current(spark, f"{state}/quarantine")
     q = current if current is not None else load_table(spark, tables_dir, "quarantined_policies")
     ok, _ = split(q, SHIPPED_CHECKS)
     released = ok.filter(F.col("corrected_at").isNotNull()).select(
         *QUARANTINE_FIELDS, F.lit(format_stamp(run_time)).alias("released_dt")
     ).checkpoint()
-    write_frame(released, f"{state}/accepted", "parquet", "append", sink_name="released")
+    write_frame(released, f"{state}/accepted/from_version={source_version}", "parquet", "overwrite",
+                sink_name="released")
     remaining = q.join(released.select("quarantine_id"), "quarantine_id", "left_anti")
     snapshots.publish(remaining, f"{state}/quarantine")
     return released
@@ -70,11 +76,11 @@ MARK_FILE = "_high_water_mark"
 
 def incremental_batch_intake(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                              since: datetime | str | None = None) -> DataFrame:
-    """Ingest typed records received after the high-water mark and append them to the outputs.
+    """Ingest typed records received after the high-water mark and add them to the outputs.
 
     The mark is ``since`` when given, else the one stored in ``state_dir``
     by the previous run, else the beginning of the feed.  The new mark (the
-    latest received_at processed) is stored only after both appends succeed.
+    latest received_at processed) is stored only after both writes succeed.
     Returns one row per ingested batch.
     """
     state = _out(spark, state_dir, "incremental_batch_intake")
@@ -83,11 +89,16 @@ def incremental_batch_intake(spark: SparkSession, tables_dir: str, state_dir: st
         stored = fs.read_text(spark, f"{state}/{MARK_FILE}")
         mark = stored.strip() if stored else None
     df = load_table(spark, tables_dir, "policy_submissions")
+    since_part = "beginning"
     if mark is not None:
-        df = df.filter(F.col("received_at") > F.lit(resolve_run_time(mark)).cast("timestamp"))
+        since_ts = resolve_run_time(mark)
+        since_part = since_ts.strftime("%Y%m%dT%H%M%S%f")
+        df = df.filter(F.col("received_at") > F.lit(since_ts).cast("timestamp"))
     ok, ko = split(df, SHIPPED_CHECKS)
-    write_frame(ok, f"{state}/accepted", "parquet", "append", sink_name="accepted")
-    write_frame(ko, f"{state}/rejected", "parquet", "append", sink_name="rejected")
+    # One partition per starting mark, overwritten on rerun: a run that stops
+    # before it records its new mark and is rerun does not add its rows twice.
+    write_frame(ok, f"{state}/accepted/since={since_part}", "parquet", "overwrite", sink_name="accepted")
+    write_frame(ko, f"{state}/rejected/since={since_part}", "parquet", "overwrite", sink_name="rejected")
     newest = df.agg(F.max(F.unix_micros("received_at")).alias("m")).first()["m"]
     if newest is not None:
         from datetime import timedelta, timezone

@@ -53,3 +53,11 @@ def test_restart_replaces_redone_batches_only(spark, sf_dir, tmp_path):
         F.col("batch_id").isin(list(redone_typed))).count()
     assert typed == expected
     assert spark.read.parquet(f"{state}/ingest_runs").count() == 2 * first.count()
+
+
+def test_incremental_rerun_from_the_same_mark_replaces_its_rows(spark, sf_dir, tmp_path):
+    state = str(tmp_path / "inc2")
+    rework.incremental_batch_intake(spark, sf_dir, state_dir=state, since="2026-03-01 00:00:00")
+    first = spark.read.parquet(f"{state}/accepted").count()
+    rework.incremental_batch_intake(spark, sf_dir, state_dir=state, since="2026-03-01 00:00:00")
+    assert spark.read.parquet(f"{state}/accepted").count() == first
