@@ -25,9 +25,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.operators.ordered import with_previous, with_running_sums
 from sluice.sources import fs
 
 
@@ -48,35 +49,15 @@ def version_history(
     df = rows.select(key, *dict.fromkeys(order + attrs + [time_col])).withColumn(
         "_bucket", F.floor(F.unix_micros(time_col) / F.lit(bucket_micros))
     ).checkpoint()
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order)
-    ordered = df.withColumn("_rn", F.row_number().over(in_bucket))
-    for a in attrs:
-        ordered = ordered.withColumn(f"_prev_{a}", F.lag(a).over(in_bucket))
-
-    # Last row of each bucket, then the previous bucket's last row per key.
-    last = F.max(F.struct(*[F.col(c) for c in order], *[F.col(a).alias(f"_last_{a}") for a in attrs]))
-    buckets = df.groupBy(key, "_bucket").agg(last.alias("_last"))
-    by_bucket = Window.partitionBy(key).orderBy("_bucket")
-    buckets = buckets.select(
-        key, "_bucket", *[F.lag(F.col(f"_last._last_{a}")).over(by_bucket).alias(f"_pb_{a}") for a in attrs],
-        F.lag(F.lit(1)).over(by_bucket).isNotNull().alias("_has_prev"),
-    )
-    joined = ordered.join(buckets, [key, "_bucket"])
-    first_in_bucket = F.col("_rn") == 1
-    has_prev = F.when(first_in_bucket, F.col("_has_prev")).otherwise(F.lit(True))
-    prev = {a: F.when(first_in_bucket, F.col(f"_pb_{a}")).otherwise(F.col(f"_prev_{a}")) for a in attrs}
-    unchanged = reduce(lambda x, y: x & y, [F.col(a).eqNullSafe(prev[a]) for a in attrs])
-    marked = joined.withColumn("_start", (~has_prev | ~unchanged).cast("int")).select(
-        key, "_bucket", "_rn", *dict.fromkeys(order + attrs + [time_col]), "_start"
+    prev = with_previous(df, key, "_bucket", order, attrs, prefix="_p_")
+    unchanged = reduce(lambda x, y: x & y, [F.col(a).eqNullSafe(F.col(f"_p_{a}")) for a in attrs])
+    marked = prev.withColumn("_start", (~F.col("_p_exists") | ~unchanged).cast("int")).select(
+        key, "_bucket", *dict.fromkeys(order + attrs + [time_col]), "_start"
     ).checkpoint()
 
-    # Version number = starts in earlier buckets + running starts in this bucket.
-    starts = marked.groupBy(key, "_bucket").agg(F.sum("_start").alias("_s"))
-    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.select(key, "_bucket", F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_base"))
-    running = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    versioned = marked.join(starts, [key, "_bucket"]).withColumn(
-        "version", (F.col("_base") + F.sum("_start").over(running)).cast("int")
+    # Version number = the running count of version starts in key order.
+    versioned = with_running_sums(marked, key, "_bucket", order, ["_start"]).withColumn(
+        "version", F.col("_start_running").cast("int")
     )
 
     first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(a).alias(f"_v_{a}") for a in attrs]))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sluice.functions.rules import bind
 from sluice.functions.timecols import MICROS_PER_HOUR, hours_between, utc_date, utc_hour_start
 from sluice.operators.audit import check_failure_counts, outcome_counts
+from sluice.operators.ordered import day_bucket, with_previous, with_running_sums
 from sluice.operators.validate import any_failure
 from sluice.plans.shipped import SHIPPED_CHECKS
 from sluice.sources.readers import load_table
@@ -171,8 +172,9 @@ def sliding_rejection_rate(spark: SparkSession, tables_dir: str, hours: int = 24
 def running_rejections_per_broker(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per broker, cumulative received and rejected records, batch by batch in arrival order.
 
-    The running sums run over per-batch totals, so a broker's window holds one
-    row per batch, not one per record.
+    The running sums run over per-batch totals, ordered inside (broker, UTC
+    day) groups; earlier days enter through a one-row-per-day table, so even a
+    broker sending most batches is not sorted in one task.
     """
     per_batch = per_batch_outcomes(spark, tables_dir)
     batches = (
@@ -180,17 +182,12 @@ def running_rejections_per_broker(spark: SparkSession, tables_dir: str) -> DataF
         .filter((F.col("source_name") == TYPED_SOURCE) & F.col("broker_id").isNotNull())
         .select("batch_id", "broker_id", "received_at")
     )
-    joined = batches.join(per_batch, "batch_id", "inner")
-    w = (
-        Window.partitionBy("broker_id")
-        .orderBy("received_at", "batch_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return joined.select(
+    joined = batches.join(per_batch, "batch_id", "inner").withColumn("_day", day_bucket("received_at"))
+    summed = with_running_sums(joined, "broker_id", "_day", ["received_at", "batch_id"], ["rows", "rejected_rows"])
+    return summed.select(
         "broker_id", "batch_id", "received_at",
         F.col("rows").alias("batch_rows"), F.col("rejected_rows").alias("batch_rejected"),
-        F.sum("rows").over(w).alias("cumulative_rows"),
-        F.sum("rejected_rows").over(w).alias("cumulative_rejected"),
+        F.col("rows_running").alias("cumulative_rows"), F.col("rejected_rows_running").alias("cumulative_rejected"),
     )
 
 
@@ -240,19 +237,33 @@ def broker_reference_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def broker_activity_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Each broker's batch arrivals grouped into sessions split by quiet gaps of ``gap_minutes`` or more.
 
-    Spark's session window joins two arrivals exactly one gap apart, so it
-    runs with a gap one microsecond shorter; the session end is the last
-    arrival plus the full gap.
+    An arrival starts a session when it is the broker's first or comes at
+    least one gap after the previous arrival; the session number is the
+    running count of starts.  Both steps order arrivals only inside
+    (broker, UTC day) groups, so a broker sending most batches is not sorted in
+    one task.  A session ends one gap after its last arrival.
     """
     gap_micros = gap_minutes * 60_000_000
-    batches = _batches(spark, tables_dir).filter(F.col("broker_id").isNotNull())
-    window = F.session_window("received_at", f"{gap_micros - 1} microseconds").alias("s")
-    sessions = batches.groupBy("broker_id", window).agg(
-        F.count(F.lit(1)).alias("batches"), F.sum("declared_rows").alias("declared_rows")
+    order = ["received_at", "batch_id"]
+    batches = (
+        _batches(spark, tables_dir)
+        .filter(F.col("broker_id").isNotNull())
+        .select("broker_id", "batch_id", "received_at", "declared_rows")
+        .withColumn("_day", day_bucket("received_at"))
+    )
+    prev = with_previous(batches, "broker_id", "_day", order, ["received_at"], prefix="_prev_")
+    gap = F.unix_micros("received_at") - F.unix_micros("_prev_received_at")
+    starts = prev.withColumn("_start", (~F.col("_prev_exists") | (gap >= F.lit(gap_micros))).cast("int"))
+    numbered = with_running_sums(starts, "broker_id", "_day", order, ["_start"])
+    sessions = numbered.groupBy("broker_id", "_start_running").agg(
+        F.min("received_at").alias("session_start"),
+        F.max("received_at").alias("_last"),
+        F.count(F.lit(1)).alias("batches"),
+        F.sum("declared_rows").alias("declared_rows"),
     )
     return sessions.select(
-        "broker_id", F.col("s.start").alias("session_start"),
-        F.timestamp_micros(F.unix_micros("s.end") + F.lit(1)).alias("session_end"),
+        "broker_id", "session_start",
+        F.timestamp_micros(F.unix_micros("_last") + F.lit(gap_micros)).alias("session_end"),
         "batches", "declared_rows",
     )
 
