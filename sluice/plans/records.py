@@ -7,6 +7,7 @@ when not given) and a run time (now when not given).
 
 from __future__ import annotations
 
+import copy
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -241,7 +242,7 @@ def chained_validation_flow(spark: SparkSession, tables_dir: str, out_dir: str |
                 "sources": [{"name": "policy_records", "path": source, "format": "parquet"}],
                 "transformations": [
                     {"name": "step1", "type": "validate_fields",
-                     "params": {"input": "policy_records", "validations": SHIPPED_VALIDATIONS}},
+                     "params": {"input": "policy_records", "validations": copy.deepcopy(SHIPPED_VALIDATIONS)}},
                     {"name": "step2", "type": "validate_fields",
                      "params": {"input": "step1_ok",
                                 "validations": [{"field": "driver_age", "validations": ["min:18", "max:99"]}]}},
