@@ -577,3 +577,78 @@ QUERIES: dict[str, str] = {
     "plates_shared_across_policies": PLATES_SHARED_ACROSS_POLICIES_SQL,
     "batch_sla_breaches": BATCH_SLA_BREACHES_SQL,
 }
+
+
+# Jobs whose output carries the run time (or an as-of time): the statements take
+# it as the placeholder {stamp} ('yyyy-MM-dd HH:mm:ss', UTC) and are checked with
+# a fixed run time.
+STAMPED_ADD_FIELDS_SQL = """
+SELECT submission_id, batch_id, line_no, '{stamp}' AS notes, '{stamp}' AS ingestion_dt FROM policy_submissions
+"""
+
+STAMPED_ADD_INGESTION_TIMESTAMP_SQL = f"""
+SELECT submission_id, CASE WHEN {_FAIL} THEN 'ko' ELSE 'ok' END AS side, '{{stamp}}' AS ingestion_dt
+FROM policy_submissions
+"""
+
+STAMPED_POLICY_INTAKE_RECORDS_SQL = f"""
+SELECT submission_id, batch_id, line_no, policy_number, driver_age, plate_number,
+       CASE WHEN {_FAIL} THEN 'rejected' ELSE 'accepted' END AS outcome,
+       CASE WHEN {_FAIL} THEN {_ERRORS} END AS validation_errors, '{{stamp}}' AS ingestion_dt
+FROM policy_submissions
+"""
+
+STAMPED_SINK_JSONL_SQL = f"""
+SELECT submission_id, policy_number, driver_age, plate_number, '{{stamp}}' AS ingestion_dt
+FROM policy_submissions WHERE NOT {_FAIL}
+"""
+
+STAMPED_QUARANTINE_RELEASE_SQL = f"""
+SELECT quarantine_id, batch_id, policy_number, driver_age, plate_number, '{{stamp}}' AS released_dt
+FROM quarantined_policies WHERE corrected_at IS NOT NULL AND NOT {_FAIL}
+"""
+
+STAMPED_REJECTED_POLICY_REASONS_SQL = """
+WITH l AS (
+  SELECT batch_id, line_no, line,
+         coalesce(json_type(CASE WHEN json_valid(line) THEN line END) = 'OBJECT', false) AS obj
+  FROM policy_lines WHERE NOT regexp_matches(line, '^\\s*$')),
+f AS (
+  SELECT batch_id, line_no,
+    CASE WHEN obj THEN json_extract_string(line, '$.policy_number') END AS policy_number,
+    CASE WHEN obj THEN json_type(line, '$.driver_age') END AS age_type,
+    CASE WHEN obj THEN json_extract_string(line, '$.plate_number') END AS plate_number
+  FROM l),
+g AS (
+  SELECT *, (policy_number IS NULL OR policy_number = '') AS fp, (plate_number IS NULL OR plate_number = '') AS fq,
+         (age_type IS NULL OR age_type = 'NULL') AS fa
+  FROM f)
+SELECT batch_id, line_no, policy_number, 0 AS pos, 'policy_number' AS field, 'notEmpty' AS rule,
+       'policy_number is empty' AS message, '{stamp}' AS ingestion_dt FROM g WHERE fp
+UNION ALL
+SELECT batch_id, line_no, policy_number, CAST(fp AS INTEGER), 'plate_number', 'notEmpty', 'plate_number is empty',
+       '{stamp}' FROM g WHERE fq
+UNION ALL
+SELECT batch_id, line_no, policy_number, CAST(fp AS INTEGER) + CAST(fq AS INTEGER), 'driver_age', 'notNull',
+       'driver_age is null', '{stamp}' FROM g WHERE fa
+"""
+
+STAMPED_STALLED_RUNS_SQL = """
+WITH x AS (SELECT batch_id, arg_max({'r': run_id, 'a': attempt, 's': lower(status), 'b': started_at, 'f': finished_at},
+                                    attempt) AS l
+           FROM ingest_runs GROUP BY batch_id)
+SELECT l.r AS run_id, batch_id, l.a AS attempt, l.b AS started_at,
+       (epoch_us(TIMESTAMPTZ '{stamp}+00') - epoch_us(l.b)) / 3600000000.0 AS hours_open
+FROM x WHERE l.s = 'started' AND l.f IS NULL
+  AND epoch_us(l.b) < epoch_us(TIMESTAMPTZ '{stamp}+00') - 6 * 3600000000
+"""
+
+STAMPED: dict[str, str] = {
+    "add_fields": STAMPED_ADD_FIELDS_SQL,
+    "add_ingestion_timestamp": STAMPED_ADD_INGESTION_TIMESTAMP_SQL,
+    "policy_intake_records": STAMPED_POLICY_INTAKE_RECORDS_SQL,
+    "sink_jsonl": STAMPED_SINK_JSONL_SQL,
+    "quarantine_release": STAMPED_QUARANTINE_RELEASE_SQL,
+    "rejected_policy_reasons": STAMPED_REJECTED_POLICY_REASONS_SQL,
+    "stalled_runs": STAMPED_STALLED_RUNS_SQL,
+}
