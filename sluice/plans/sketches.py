@@ -3,8 +3,8 @@
 * distinct policies per day: HyperLogLog++ (``approx_count_distinct``), a
   fixed-size sketch per group merged across tasks.
 * age percentiles: Greenwald-Khanna summaries (``percentile_approx``).
-* frequent policy numbers: an exact count per policy with map-side partial
-  aggregation; only keys above the share threshold leave the aggregation.
+* frequent policy numbers: exact, from per-task candidates (a value frequent
+  overall is frequent in some task), so no count per distinct value is shuffled.
 * error sample: a seeded Bernoulli sample, kept independently per error row.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.timecols import utc_date
+from sluice.operators.frequent import frequent_values
 from sluice.operators.validate import error_rows, split
 from sluice.plans.shipped import SHIPPED_CHECKS
 from sluice.sources.readers import load_table
@@ -47,15 +48,13 @@ def driver_age_quantiles_by_channel(spark: SparkSession, tables_dir: str, accura
 
 
 def frequent_policy_numbers(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Policy numbers holding at least ``min_share`` of all records, with their share."""
-    df = _subs(spark, tables_dir)
-    total = df.select(F.count(F.lit(1))).scalar()
-    counts = df.filter(F.col("policy_number").isNotNull()).groupBy("policy_number").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return counts.select("policy_number", (F.col("n") / total).alias("share")).filter(
-        F.col("share") >= F.lit(min_share)
-    )
+    """Policy numbers holding at least ``min_share`` of all records, with their exact share.
+
+    Candidates come from each task's locally frequent values, so no count per
+    distinct policy number is shuffled (see :mod:`sluice.operators.frequent`).
+    """
+    found = frequent_values(_subs(spark, tables_dir), "policy_number", min_share)
+    return found.select("policy_number", "share")
 
 
 def sample_errors_for_review(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:

@@ -114,3 +114,20 @@ def test_sessions_split_at_a_gap_of_exactly_thirty_minutes(spark, tmp_path):
                  for r in broker_activity_sessions(spark, str(tmp_path)).collect())
     assert got == [("2026-01-01 00:00:00", "2026-01-01 00:59:59.999999", 2, 10),
                    ("2026-01-01 00:59:59.999999", "2026-01-01 01:29:59.999999", 1, 5)]
+
+
+def test_frequent_values_exact_over_many_partitions(spark):
+    from collections import Counter
+
+    from sluice.operators.frequent import frequent_values
+
+    rnd = random.Random(11)
+    # Made-up values: one hot value, a few warm ones near the threshold, a long tail, and nulls.
+    values = ["HOT"] * 400 + ["W1"] * 60 + ["W2"] * 49 + [None] * 30
+    values += [f"T{rnd.randint(0, 3000)}" for _ in range(4461)]
+    rnd.shuffle(values)
+    df = spark.createDataFrame([(v,) for v in values], "k string").repartition(16)
+    got = {r.k: r.n for r in frequent_values(df, "k", 0.01).collect()}
+    counts = Counter(values)
+    want = {k: n for k, n in counts.items() if k is not None and n >= 0.01 * len(values)}
+    assert got == want
