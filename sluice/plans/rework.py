@@ -71,7 +71,7 @@ def quarantine_release(spark: SparkSession, tables_dir: str, state_dir: str | No
     return released
 
 
-MARK_FILE = "_high_water_mark"
+MARKS = "_high_water_marks"
 
 
 def incremental_batch_intake(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
@@ -86,7 +86,7 @@ def incremental_batch_intake(spark: SparkSession, tables_dir: str, state_dir: st
     state = _out(spark, state_dir, "incremental_batch_intake")
     mark = since
     if mark is None:
-        stored = fs.read_text(spark, f"{state}/{MARK_FILE}")
+        stored = fs.latest_text(spark, f"{state}/{MARKS}")
         mark = stored.strip() if stored else None
     df = load_table(spark, tables_dir, "policy_submissions")
     since_part = "beginning"
@@ -104,7 +104,7 @@ def incremental_batch_intake(spark: SparkSession, tables_dir: str, state_dir: st
         from datetime import timedelta, timezone
 
         stamp = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=int(newest))
-        fs.write_text(spark, f"{state}/{MARK_FILE}", stamp.isoformat())
+        fs.publish_text(spark, f"{state}/{MARKS}", stamp.isoformat())
     counts = outcome_counts(df, SHIPPED_CHECKS, ["batch_id"])
     arrival = df.groupBy("batch_id").agg(F.max("received_at").alias("received_at"))
     return counts.join(arrival, "batch_id").select("batch_id", "received_at", "rows", "accepted_rows", "rejected_rows")

@@ -49,27 +49,42 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p, _jvm(spark).org.apache.hadoop.fs.Path(dst)))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker or pointer) and publish it by rename."""
-    fs, p = _fs_path(spark, path)
+def publish_text(spark: SparkSession, folder: str, text: str) -> str:
+    """Add a small text record (a pointer or a mark) to ``folder``; the newest one wins.
+
+    Each record is a new file named ``<UTC time>-<random>``, written under a
+    temporary name and published by rename, so readers never see a partial
+    record and nothing is overwritten or deleted.
+    """
+    from datetime import datetime, timezone
+
+    fsys, _ = _fs_path(spark, folder)
     jvm = _jvm(spark)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + f".tmp-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
+    name = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}.tmp")
+    out = fsys.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    target = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    if not fsys.rename(tmp, target):
+        raise OSError(f"could not publish {target}")
+    return str(target.toString())
+
+
+def latest_text(spark: SparkSession, folder: str) -> str | None:
+    """The newest record added by :func:`publish_text` to ``folder``, or None."""
+    names = sorted(n for n, _ in list_files(spark, folder) if not n.startswith("."))
+    return read_text(spark, f"{folder}/{names[-1]}") if names else None
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
+    fsys, p = _fs_path(spark, path)
+    if not fsys.exists(p):
         return None
     jvm = _jvm(spark)
-    stream = fs.open(p)
+    stream = fsys.open(p)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         lines = []
