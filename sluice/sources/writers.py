@@ -75,11 +75,14 @@ def flatten_for(fmt: str, df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def rename_json_parts(spark, folder: str, suffix: str = ".jsonl") -> int:
-    """Rename ``part-*.json[.codec]`` files in ``folder`` to use ``suffix``."""
+def rename_json_parts(spark, folder: str, suffix: str = ".jsonl", skip: frozenset = frozenset()) -> int:
+    """Rename ``part-*.json[.codec]`` files in ``folder`` to use ``suffix``.
+
+    Files named in ``skip`` (those present before this write) are left alone.
+    """
     renamed = 0
     for name, full in fs.list_files(spark, folder):
-        if not name.startswith("part-"):
+        if not name.startswith("part-") or full in skip:
             continue
         stem, dot, rest = name.partition(".json")
         if not dot or (rest and not rest.startswith(".")):
@@ -121,15 +124,17 @@ def write_frame(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
         opts.setdefault("partitionOverwriteMode", "dynamic")
+    rename = fmt == "json" and jsonl_suffix
+    before = frozenset(_all_files(spark, path)) if rename and mode == "append" else frozenset()
     writer.options(**opts).save(path)
     rows = int(obs.get.get("rows", 0))
-    if fmt == "json" and jsonl_suffix:
+    if rename:
         folders = [path]
         if partition_by:
             folders = _leaf_folders(spark, path)
         for folder in folders:
             try:
-                rename_json_parts(spark, folder)
+                rename_json_parts(spark, folder, skip=before)
             except Exception as exc:  # no JVM gateway (e.g. Spark Connect): keep .json
                 log.warning("could not rename JSON parts in %s: %s", folder, exc)
                 break
@@ -137,6 +142,17 @@ def write_frame(
     return WriteResult(sink_name, path, rows)
 
 
+def _all_files(spark, root: str) -> list[str]:
+    if not fs.exists(spark, root):
+        return []
+    fsys, p = fs._fs_path(spark, root)
+    out = []
+    it = fsys.listFiles(p, True)
+    while it.hasNext():
+        out.append(str(it.next().getPath().toString()))
+    return out
+
+
 def _leaf_folders(spark, root: str) -> list[str]:
     fsys, p = fs._fs_path(spark, root)
     out = []

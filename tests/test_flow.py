@@ -168,3 +168,17 @@ def test_text_source_and_sink(spark, tmp_path):
     result = run_flow(spark, doc)
     assert result.counts["kept"] == 3
     assert sorted(r.value for r in spark.read.text(str(tmp_path / "ok")).collect()) == ["  ", "alpha", "beta"]
+
+
+def test_append_renames_only_new_parts(spark, tmp_path):
+    out = str(tmp_path / "out")
+    os.makedirs(out)
+    # A made-up earlier file that this write did not create.
+    with open(os.path.join(out, "part-old.json"), "w") as f:
+        f.write('{"a": 1}\n')
+    from sluice.sources.writers import write_frame
+
+    write_frame(spark.createDataFrame([(2,)], "a long"), out, "json", "append")
+    names = sorted(os.listdir(out))
+    assert "part-old.json" in names
+    assert any(n.startswith("part-") and n.endswith(".jsonl") for n in names)
