@@ -44,8 +44,14 @@ def windowed_counts_with_lateness(
     tagged = stream.withColumn("_failed", any_failure(bound))
     delay = int(delay_hours * MICROS_PER_HOUR)
 
+    # The running maximum of the last epoch this run processed; after a restart
+    # it is read back from that epoch's mark.
+    last_seen: dict[int, int | None] = {}
+
     def previous_max(epoch: int, marks_path: str):
         """Largest event time of all earlier epochs (the running maximum kept in each mark)."""
+        if epoch - 1 in last_seen:
+            return last_seen[epoch - 1]
         if epoch == 0 or not fs.exists(spark, marks_path):
             return None
         prev = f"{marks_path}/epoch={epoch - 1}"
@@ -71,8 +77,13 @@ def windowed_counts_with_lateness(
             rows.filter(F.col("_late")).drop("_late", "_failed").write.mode("overwrite").parquet(
                 f"{out_dir}/late/epoch={epoch}"
             )
-            running = F.greatest(F.max(micros), F.lit(seen).cast("bigint")) if seen is not None else F.max(micros)
-            rows.agg(running.alias("max_micros")).write.mode("overwrite").parquet(f"{marks_path}/epoch={epoch}")
+            batch_max = rows.agg(F.max(micros)).first()[0]
+            running = max(v for v in (batch_max, seen) if v is not None) if (batch_max, seen) != (None, None) else None
+            spark.createDataFrame([(running,)], "max_micros bigint").write.mode("overwrite").parquet(
+                f"{marks_path}/epoch={epoch}"
+            )
+            last_seen.clear()
+            last_seen[epoch] = running
         finally:
             rows.unpersist()
 
