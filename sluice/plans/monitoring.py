@@ -329,3 +329,39 @@ def broker_weekly_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("rejected_rows") / F.col("rows")).alias("reject_rate"),
         F.when(ranked["neg"] < 0, ranked["field"]).alias("top_error_field"),
     )
+
+
+def channel_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales-channel spellings that differ only in case or surrounding spaces, per normalised channel.
+
+    One row per normalised channel (lower case, spaces trimmed; null stays its
+    own group): how many raw spellings occur, how many records use a spelling
+    other than the normalised one, and all records.
+    """
+    df = _subs(spark, tables_dir)
+    norm = F.lower(F.trim("channel"))
+    per_raw = df.groupBy("channel").agg(F.count(F.lit(1)).alias("n"))
+    return per_raw.groupBy(norm.alias("channel_key")).agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum(F.when(~F.col("channel").eqNullSafe(norm), F.col("n")).otherwise(F.lit(0))).alias("nonstandard_rows"),
+        F.sum("n").alias("rows"),
+    )
+
+
+def policy_number_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch: records whose policy number is null, empty, padded with spaces, lower case or the text 'null'.
+
+    These pass the shipped notEmpty check (except null and empty) but will not
+    match the policy master; counting them per batch shows which senders need
+    cleaning upstream.
+    """
+    df = _subs(spark, tables_dir)
+    pn = F.col("policy_number")
+    return df.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(pn.isNull()).alias("null_values"),
+        F.count_if(pn == "").alias("empty_values"),
+        F.count_if((pn != "") & (F.trim(pn) != pn)).alias("padded_values"),
+        F.count_if(pn != F.upper(pn)).alias("lower_case_values"),
+        F.count_if(F.lower(F.trim(pn)) == "null").alias("null_text_values"),
+    )

@@ -523,6 +523,25 @@ FROM intake_batches b JOIN c USING (batch_id)
 WHERE (epoch_us(c.c.f) - epoch_us(b.received_at)) / 3600000000.0 > 24
 """
 
+CHANNEL_VARIANTS_SQL = """
+WITH r AS (SELECT channel, count(*) AS n FROM policy_submissions GROUP BY channel)
+SELECT lower(trim(channel, ' ')) AS channel_key, count(*) AS spellings,
+       CAST(sum(CASE WHEN channel IS DISTINCT FROM lower(trim(channel, ' ')) THEN n ELSE 0 END) AS BIGINT)
+           AS nonstandard_rows,
+       CAST(sum(n) AS BIGINT) AS rows
+FROM r GROUP BY 1
+"""
+
+POLICY_NUMBER_ANOMALIES_SQL = """
+SELECT batch_id, count(*) AS rows,
+       CAST(count_if(policy_number IS NULL) AS BIGINT) AS null_values,
+       CAST(count_if(policy_number = '') AS BIGINT) AS empty_values,
+       CAST(count_if(policy_number <> '' AND trim(policy_number, ' ') <> policy_number) AS BIGINT) AS padded_values,
+       CAST(count_if(policy_number <> upper(policy_number)) AS BIGINT) AS lower_case_values,
+       CAST(count_if(lower(trim(policy_number, ' ')) = 'null') AS BIGINT) AS null_text_values
+FROM policy_submissions GROUP BY batch_id
+"""
+
 QUERIES: dict[str, str] = {
     "validate_errors": VALIDATE_ERRORS_SQL,
     "validate_accepted": VALIDATE_ACCEPTED_SQL,
@@ -576,6 +595,8 @@ QUERIES: dict[str, str] = {
     "broker_weekly_quality": BROKER_WEEKLY_QUALITY_SQL,
     "plates_shared_across_policies": PLATES_SHARED_ACROSS_POLICIES_SQL,
     "batch_sla_breaches": BATCH_SLA_BREACHES_SQL,
+    "channel_variants": CHANNEL_VARIANTS_SQL,
+    "policy_number_anomalies": POLICY_NUMBER_ANOMALIES_SQL,
 }
 
 
