@@ -1,0 +1,22 @@
+"""Join helpers with a checked broadcast side."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Reference lists (brokers and the like) are broadcast only up to this many rows.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+
+    The count stops at ``max_rows + 1`` rows, so checking a large table costs
+    no more than reading that many.  A larger table is returned unmarked and the
+    join is planned by Spark (sort-merge, or a broadcast chosen at run time by
+    adaptive execution from the measured size).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
