@@ -44,6 +44,16 @@ def list_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, str]]:
     )
 
 
+def list_folder_values(spark: SparkSession, folder: str, key: str) -> list[int]:
+    """The integer values ``v`` of the ``key=v`` subfolders directly in ``folder``."""
+    fs, p = _fs_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    prefix = f"{key}="
+    names = (s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    return [int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit()]
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, p = _fs_path(spark, src)
     return bool(fs.rename(p, _jvm(spark).org.apache.hadoop.fs.Path(dst)))

@@ -12,7 +12,9 @@ data:
 
 * ``partials/epoch=N``: per window, kept rows, kept rejected rows, dropped rows;
 * ``late/epoch=N``: the dropped rows themselves;
-* ``marks/epoch=N``: the largest event time seen up to this trigger, written last.
+* ``marks/epoch=N``: the largest event time seen up to this trigger, written last
+  as a one-line text record (microseconds, empty before any row), so keeping
+  the mark needs no Spark job.
 
 The watermark for epoch N comes from the mark of epoch N - 1 (a running
 maximum, so one small read per trigger), and the final counts are the sums
@@ -21,7 +23,7 @@ of all partials, so window state survives restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.rules import Check, bind
@@ -48,17 +50,21 @@ def windowed_counts_with_lateness(
     # it is read back from that epoch's mark.
     last_seen: dict[int, int | None] = {}
 
+    def read_mark(folder: str) -> int | None:
+        text = fs.latest_text(spark, folder)
+        return int(text) if text else None
+
     def previous_max(epoch: int, marks_path: str):
         """Largest event time of all earlier epochs (the running maximum kept in each mark)."""
         if epoch - 1 in last_seen:
             return last_seen[epoch - 1]
-        if epoch == 0 or not fs.exists(spark, marks_path):
+        if epoch == 0:
             return None
         prev = f"{marks_path}/epoch={epoch - 1}"
         if fs.exists(spark, prev):
-            return spark.read.parquet(prev).first()["max_micros"]
-        earlier = spark.read.parquet(marks_path).filter(F.col("epoch") < epoch)
-        return earlier.select(F.max("max_micros")).first()[0]
+            return read_mark(prev)
+        earlier = [e for e in fs.list_folder_values(spark, marks_path, "epoch") if e < epoch]
+        return read_mark(f"{marks_path}/epoch={max(earlier)}") if earlier else None
 
     def process(batch: DataFrame, epoch: int) -> None:
         marks_path = f"{out_dir}/marks"
@@ -68,7 +74,10 @@ def windowed_counts_with_lateness(
         rows = batch.withColumn("_late", late).withColumn("window_start", utc_hour_start(time_col))
         rows = rows.persist()
         try:
-            partial = rows.groupBy("window_start").agg(
+            # The batch's largest event time is gathered while the partials are
+            # written, so a trigger runs no separate job for it.
+            seen_here = Observation(f"event-max-{epoch}")
+            partial = rows.observe(seen_here, F.max(micros).alias("max_micros")).groupBy("window_start").agg(
                 F.count_if(~F.col("_late")).alias("rows"),
                 F.count_if(~F.col("_late") & F.col("_failed")).alias("rejected_rows"),
                 F.count_if(F.col("_late")).alias("dropped_rows"),
@@ -77,11 +86,11 @@ def windowed_counts_with_lateness(
             rows.filter(F.col("_late")).drop("_late", "_failed").write.mode("overwrite").parquet(
                 f"{out_dir}/late/epoch={epoch}"
             )
-            batch_max = rows.agg(F.max(micros)).first()[0]
-            running = max(v for v in (batch_max, seen) if v is not None) if (batch_max, seen) != (None, None) else None
-            spark.createDataFrame([(running,)], "max_micros bigint").write.mode("overwrite").parquet(
-                f"{marks_path}/epoch={epoch}"
-            )
+            batch_max = seen_here.get["max_micros"]
+            known = [v for v in (batch_max, seen) if v is not None]
+            running = max(known) if known else None
+            # A replayed epoch publishes the same value again; the newest record wins.
+            fs.publish_text(spark, f"{marks_path}/epoch={epoch}", "" if running is None else str(int(running)))
             last_seen.clear()
             last_seen[epoch] = running
         finally:

@@ -68,3 +68,14 @@ def test_windows_survive_a_restart_and_match_a_replay(spark, tmp_path):
     assert got == brute_force()
     late = spark.read.parquet(f"{out}/late").select(F.count(F.lit(1))).first()[0]
     assert late == sum(v[2] for v in brute_force().values())
+
+
+def test_mark_folders_are_listed_by_epoch(spark, tmp_path):
+    from sluice.sources import fs
+
+    marks = tmp_path / "marks"
+    for name in ("epoch=0", "epoch=2", "epoch=x", "other=5"):
+        (marks / name).mkdir(parents=True)
+    (marks / "epoch=7").write_text("a file, not a folder")
+    assert sorted(fs.list_folder_values(spark, str(marks), "epoch")) == [0, 2]
+    assert fs.list_folder_values(spark, str(tmp_path / "absent"), "epoch") == []
