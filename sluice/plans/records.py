@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.rules import Check, bind
+from sluice.functions.rules import Check, RuleError, bind, known_rules
 from sluice.functions.stamps import format_stamp
 from sluice.functions.timecols import utc_date
 from sluice.operators.fields import add_fields
@@ -129,6 +129,73 @@ def rule_catalog_validation(spark: SparkSession, tables_dir: str, step_name: str
     return error_rows(submissions(spark, tables_dir), checks, KEYS)
 
 
+def _resolved_column(df: DataFrame, field: str) -> str | None:
+    """The schema's own spelling of ``field`` (``a.b`` reaches into struct ``a``), or None."""
+    case_sensitive = df.sparkSession.conf.get("spark.sql.caseSensitive", "false").lower() == "true"
+    fields, names = df.schema.fields, []
+    for part in field.split("."):
+        match = [f for f in fields if (f.name == part if case_sensitive else f.name.lower() == part.lower())]
+        if len(match) != 1:
+            return None
+        names.append(match[0].name)
+        fields = match[0].dataType.fields if hasattr(match[0].dataType, "fields") else []
+    return ".".join(names)
+
+
+def rule_catalog_audit(spark: SparkSession, tables_dir: str, step_name: str | None = None) -> DataFrame:
+    """Per active catalogue rule: can it be applied to the typed feed, and how many records fail it?
+
+    A catalogue rule with an unknown rule name (a typo such as ``notnull``), a
+    field the feed lacks, or a parameter its rule cannot read is reported here
+    rather than failing a run or being skipped in silence.  A rule repeating an
+    earlier (field, rule) pair of its step adds no errors and is marked
+    ``repeat``.  ``column_name`` is the column a field resolves to (field names
+    match without regard to case unless ``spark.sql.caseSensitive`` is set).
+
+    The catalogue is small configuration and is read on the driver; the
+    failing-row counts of every applied rule of every step come from one
+    aggregation over the records (partial counts in each task, no shuffle of
+    rows).
+    """
+    rules = load_table(spark, tables_dir, "validation_rules").filter(F.col("active"))
+    if step_name is not None:
+        rules = rules.filter(F.col("step_name") == step_name)
+    catalogue = (
+        rules.select("step_name", "rule_id", "ordinal", "field", "rule").orderBy("step_name", "ordinal", "rule_id").collect()
+    )
+    records = submissions(spark, tables_dir)
+    seen: set[tuple[str, str, str]] = set()
+    described, counts = [], []
+    for i, r in enumerate(catalogue):
+        check = Check(r.field, r.rule)
+        column = _resolved_column(records, r.field)
+        fails = None
+        if check.rule_name not in known_rules():
+            status = "unknown rule"
+        elif column is None:
+            status = "unknown field"
+        else:
+            try:
+                fails = bind(records, [check])[0].fails
+                status = "repeat" if (r.step_name, r.field, r.rule) in seen else "applied"
+            except RuleError:
+                status = "bad parameter"
+        seen.add((r.step_name, r.field, r.rule))
+        described.append((i, r.step_name, int(r.rule_id), int(r.ordinal), r.field, r.rule, status, column))
+        failing = F.count_if(fails) if fails is not None else F.max(F.lit(None).cast("long"))
+        counts.append(failing.alias(f"rule_{i}"))
+    schema = ("pos int, step_name string, rule_id bigint, ordinal int, field string, rule string, "
+              "status string, column_name string")
+    about = spark.createDataFrame(described, schema)
+    if not counts:
+        return about.drop("pos").withColumn("rows", F.lit(None).cast("long")).withColumn(
+            "failing_rows", F.lit(None).cast("long"))
+    totals = records.agg(F.count(F.lit(1)).alias("rows"), *counts).unpivot(
+        "rows", [f"rule_{i}" for i in range(len(counts))], "rule_key", "failing_rows"
+    ).select(F.substring("rule_key", 6, 12).cast("int").alias("pos"), "rows", "failing_rows")
+    return about.join(totals, "pos", "left").orderBy("step_name", "ordinal", "rule_id").drop("pos")
+
+
 # --- derived fields and stamps ------------------------------------------
 
 

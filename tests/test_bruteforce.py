@@ -15,6 +15,34 @@ def table(sf_dir, name):
     return pq.read_table(os.path.join(sf_dir, f"{name}.parquet")).to_pylist()
 
 
+def value(row, field):
+    v = row
+    for part in field.split("."):
+        v = None if v is None else v[part]
+    return v
+
+
+def fails(v, token):
+    name, _, p = token.partition(":")
+    if name == "notNull":
+        return v is None
+    if name == "notEmpty":
+        return v is None or (isinstance(v, (str, list)) and len(v) == 0)
+    if v is None:
+        return False
+    if name == "min":
+        return not (isinstance(v, float) and math.isnan(v)) and v < float(p)
+    if name == "max":
+        return (isinstance(v, float) and math.isnan(v)) or v > float(p)
+    if name == "maxLength":
+        return len(v) > int(p)
+    if name == "pattern":
+        return re.fullmatch(p, v) is None
+    if name == "inSet":
+        return v not in p.split("|")
+    raise AssertionError(token)
+
+
 def test_rule_catalog_validation(spark, sf_dir):
     rules = sorted((r for r in table(sf_dir, "validation_rules") if r["active"] and r["step_name"] == "policy_check"),
                    key=lambda r: (r["ordinal"], r["rule_id"]))
@@ -24,32 +52,6 @@ def test_rule_catalog_validation(spark, sf_dir):
             seen.add((r["field"], r["rule"]))
             checks.append((r["field"], r["rule"]))
 
-    def value(row, field):
-        v = row
-        for part in field.split("."):
-            v = None if v is None else v[part]
-        return v
-
-    def fails(v, token):
-        name, _, p = token.partition(":")
-        if name == "notNull":
-            return v is None
-        if name == "notEmpty":
-            return v is None or (isinstance(v, (str, list)) and len(v) == 0)
-        if v is None:
-            return False
-        if name == "min":
-            return not (isinstance(v, float) and math.isnan(v)) and v < float(p)
-        if name == "max":
-            return (isinstance(v, float) and math.isnan(v)) or v > float(p)
-        if name == "maxLength":
-            return len(v) > int(p)
-        if name == "pattern":
-            return re.fullmatch(p, v) is None
-        if name == "inSet":
-            return v not in p.split("|")
-        raise AssertionError(token)
-
     want = []
     for row in table(sf_dir, "policy_submissions"):
         pos = 0
@@ -61,6 +63,45 @@ def test_rule_catalog_validation(spark, sf_dir):
     assert sorted(got) == sorted(want)
 
 
+# The rule names the library ships.
+SHIPPED_RULE_NAMES = {"notNull", "notEmpty", "min", "max", "maxLength", "pattern", "inSet"}
+
+
+def test_rule_catalog_audit(spark, sf_dir):
+    subs = table(sf_dir, "policy_submissions")
+    schema = pq.read_schema(os.path.join(sf_dir, "policy_submissions.parquet"))
+
+    def resolve(field):
+        fields, names = list(schema), []
+        for part in field.split("."):
+            match = [f for f in fields if f.name.lower() == part.lower()]
+            if len(match) != 1:
+                return None
+            names.append(match[0].name)
+            kind = match[0].type
+            fields = [kind.field(i) for i in range(kind.num_fields)] if hasattr(kind, "num_fields") else []
+        return ".".join(names)
+
+    rules = sorted((r for r in table(sf_dir, "validation_rules") if r["active"]),
+                   key=lambda r: (r["step_name"], r["ordinal"], r["rule_id"]))
+    want, seen = [], set()
+    for r in rules:
+        column = resolve(r["field"])
+        if r["rule"].split(":")[0] not in SHIPPED_RULE_NAMES:
+            status, failing = "unknown rule", None
+        elif column is None:
+            status, failing = "unknown field", None
+        else:
+            status = "repeat" if (r["step_name"], r["field"], r["rule"]) in seen else "applied"
+            failing = sum(fails(value(row, column), r["rule"]) for row in subs)
+        seen.add((r["step_name"], r["field"], r["rule"]))
+        want.append((r["step_name"], r["rule_id"], r["field"], r["rule"], status, column, len(subs), failing))
+    got = [(r.step_name, r.rule_id, r.field, r.rule, r.status, r.column_name, r.rows, r.failing_rows)
+           for r in records.rule_catalog_audit(spark, sf_dir).collect()]
+    assert got == want
+    assert {w[4] for w in want} >= {"applied", "unknown rule"}
+
+
 def kind_of(value):
     if isinstance(value, bool):
         return "boolean"

@@ -124,3 +124,38 @@ def test_building_a_split_starts_no_job(spark, tmp_path):
         assert tracker.getJobIdsForGroup("split-build") == []
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_catalogue_audit_reports_rules_it_cannot_apply(spark, tmp_path):
+    from sluice.plans.records import rule_catalog_audit
+
+    folder = str(tmp_path)
+    # Made-up records and catalogue: a null, an empty string, a repeated rule,
+    # a typo, a missing column, a bad parameter and an inactive rule.
+    spark.createDataFrame(
+        [("P1", 30), (None, None), ("", 17)], "policy_number string, driver_age bigint"
+    ).write.parquet(f"{folder}/policy_submissions.parquet")
+    spark.createDataFrame(
+        [
+            (1, "f", "s", "policy_number", "notEmpty", 1, True),
+            (2, "f", "s", "POLICY_NUMBER", "notNull", 2, True),
+            (3, "f", "s", "policy_number", "notEmpty", 3, True),
+            (4, "f", "s", "driver_age", "notnull", 4, True),
+            (5, "f", "s", "premium", "notNull", 5, True),
+            (6, "f", "s", "driver_age", "min:eighteen", 6, True),
+            (7, "f", "s", "driver_age", "min:18", 7, True),
+            (8, "f", "s", "driver_age", "notNull", 8, False),
+        ],
+        "rule_id long, flow_name string, step_name string, field string, rule string, ordinal int, active boolean",
+    ).write.parquet(f"{folder}/validation_rules.parquet")
+    got = [(r.rule_id, r.status, r.column_name, r.rows, r.failing_rows)
+           for r in rule_catalog_audit(spark, folder).collect()]
+    assert got == [
+        (1, "applied", "policy_number", 3, 2),
+        (2, "applied", "policy_number", 3, 1),
+        (3, "repeat", "policy_number", 3, 2),
+        (4, "unknown rule", "driver_age", 3, None),
+        (5, "unknown field", None, 3, None),
+        (6, "bad parameter", "driver_age", 3, None),
+        (7, "applied", "driver_age", 3, 1),
+    ]
