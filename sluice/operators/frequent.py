@@ -31,7 +31,10 @@ def _local_candidates(column: str, min_share: float):
             counts = vc if counts is None else counts.add(vc, fill_value=0)
         if counts is None or total == 0:
             return
-        frequent = counts[counts >= min_share * total]
+        # min_share * total can round above the exact bound (0.07 * 100 is
+        # 7.000000000000001), which would drop a value the final share test
+        # keeps; a slightly lower local bar only adds candidates.
+        frequent = counts[counts >= min_share * total * (1 - 1e-9)]
         yield pd.DataFrame({column: frequent.index.astype(object)})
 
     return run

@@ -133,6 +133,16 @@ def test_frequent_values_exact_over_many_partitions(spark):
     assert got == want
 
 
+def test_frequent_values_keeps_a_value_exactly_at_the_share(spark):
+    from sluice.operators.frequent import frequent_values
+
+    # 7 of 100 rows is a share of exactly 0.07, though 0.07 * 100 rounds to just above 7.
+    values = ["B"] * 7 + [f"T{i}" for i in range(93)]
+    df = spark.createDataFrame([(v,) for v in values], "k string").coalesce(1)
+    got = {r.k: r.n for r in frequent_values(df, "k", 0.07).collect()}
+    assert got == {"B": 7}
+
+
 def test_broadcast_only_small_sides(spark):
     from sluice.operators.joins import broadcast_if_small
 
