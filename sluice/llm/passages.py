@@ -23,7 +23,8 @@ from sluice.llm.textbytes import chunks, mix, run_hashes, span_hashes, word_span
 from sluice.sources import fs
 
 GRAM = 10  # words in a symbol of the index; also in an anchor
-SHARD_PASSAGES = 20_000
+SHARD_STRETCHES = 2000
+HOT_ANCHOR = 3000  # places with the same anchor, beyond which its passages are dealt one by one
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -160,10 +161,12 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return span_hashes(data, begin, end), of_text
 
 
-def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = 50, hot_anchor: int = HOT_ANCHOR) -> DataFrame:
     """``(id, spans)``: per document with repeated passages, the word ranges first <= word < last they cover.
 
-    Documents that repeat an earlier one word for word are settled first and have one span.
+    Documents that repeat an earlier one word for word are settled first and have
+    one span.  An anchor that occurs more than ``hot_anchor`` times would fill a
+    shard alone; its passages are hashed and each finds its smallest document by aggregation.
     """
     if window % GRAM or window < 2 * GRAM:
         raise ValueError(f"window must be a multiple of {GRAM}, {2 * GRAM} at least")
@@ -193,34 +196,65 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     firsts = marked.groupBy("whole").agg(F.min("id").alias("id"))
     copies = marked.join(firsts.withColumnRenamed("id", "first_id"), "whole").filter("id > first_id")
     copies = copies.select("id", F.array(F.struct(F.lit(0).cast("long").alias("first"), F.col("n").alias("last"))).alias("spans"))
-    anchors = marked.join(firsts, ["whole", "id"], "left_semi").select("id", F.explode(F.array_distinct("anchors")).alias("anchor"))
-    common = anchors.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("anchor")
-    wanted = anchors.join(common, "anchor", "left_semi").groupBy("id").agg(F.collect_list("anchor").alias("anchors")).checkpoint()
-    shards = -(-(wanted.agg(F.sum(F.size("anchors"))).first()[0] or 0) // SHARD_PASSAGES) or 1
+    anchors = marked.join(firsts, ["whole", "id"], "left_semi").select("id", F.explode("anchors").alias("anchor"))
+    common = anchors.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("many")).filter("a < b")
+    common = common.withColumn("hot", F.col("many") > hot_anchor).select("anchor", "hot", "many").checkpoint()
+    total = {r.hot: r.n for r in common.groupBy("hot").agg(F.sum("many").alias("n")).collect()}
+    shards = -(-total.get(False, 0) // SHARD_STRETCHES) or 1
+    wanted = anchors.join(common.drop("many"), "anchor").groupBy("id", "hot").agg(F.collect_set("anchor").alias("anchors")).checkpoint()
+
+    def chosen(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        """``(words, ids, start, first, last, anchor)``: the stretches of the batch whose anchor its row names."""
+        ids, wanted_here = batch.column("id").to_numpy(), batch.column("anchors")
+        for begin, end, data, offsets in chunks(batch.column("text")):
+            words, of_text = _words(data, offsets)
+            text, first, last, anchor = stretches(words, of_text, window)
+            here = wanted_here.slice(begin, end - begin)
+            known = mix(here.flatten().to_numpy().view(np.uint64) ^ mix(here.value_parent_indices().to_numpy().astype(np.uint64)))
+            kept = np.isin(mix(anchor ^ mix(text.astype(np.uint64))), known)
+            text, first, last, anchor = (x[kept] for x in (text, first, last, anchor))
+            yield words, ids[begin + text], first - of_text[text], first, last, anchor
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, wanted_here = batch.column("id").to_numpy(), batch.column("anchors")
-            for begin, end, data, offsets in chunks(batch.column("text")):
-                words, of_text = _words(data, offsets)
-                text, first, last, anchor = stretches(words, of_text, window)
-                here = wanted_here.slice(begin, end - begin)
-                known = mix(here.flatten().to_numpy().view(np.uint64) ^ mix(here.value_parent_indices().to_numpy().astype(np.uint64)))
-                kept = np.isin(mix(anchor ^ mix(text.astype(np.uint64))), known)
-                text, first, last, anchor = (x[kept] for x in (text, first, last, anchor))
+            for words, ids, start, first, last, anchor in chosen(batch):
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array((anchor % np.uint64(shards)).astype(np.int64)),
-                        pa.array(ids[begin + text]),
-                        pa.array(first - of_text[text]),
+                        pa.array(ids),
+                        pa.array(start),
                         pa.array([words[a : b + window].tobytes() for a, b in zip(first, last, strict=True)], pa.binary()),
                     ],
                     names=["shard", "doc_id", "start", "words"],
                 )
 
-    stretched = docs.join(wanted, "id").select("id", "text", "anchors").mapInArrow(cut, "shard long, doc_id long, start long, words binary")
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per document and different passage, with the places where it begins."""
+        for batch in batches:
+            for words, ids, start, first, last, _ in chosen(batch):
+                if not len(ids):
+                    continue
+                many = last - first + 1
+                inside = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+                passage, ids, start = run_hashes(words, window)[np.repeat(first, many) + inside], np.repeat(ids, many), np.repeat(start, many) + inside
+                order = np.lexsort((start, passage, ids))
+                passage, ids, start = passage[order], ids[order], start[order]
+                new = np.flatnonzero(np.append(True, (passage[1:] != passage[:-1]) | (ids[1:] != ids[:-1])))
+                starts = pa.ListArray.from_arrays(pa.array(np.append(new, len(ids)).astype(np.int32)), pa.array(start))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[new]), pa.array(passage[new].view(np.int64)), starts], names=["id", "passage", "starts"])
+
+    texts = lambda hot: docs.join(wanted.filter(F.col("hot") == hot), "id").select("id", "text", "anchors")
+    stretched = texts(False).mapInArrow(cut, "shard long, doc_id long, start long, words binary")
     found = stretched.groupBy("shard").applyInPandas(_search(window), "id long, first long, last long")
-    return found.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans")).unionByName(copies.dropDuplicates(["id"]))
+    found = found.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    if total.get(True):
+        passages = texts(True).mapInArrow(single, "id long, passage long, starts array<long>")
+        smallest = passages.groupBy("passage").agg(F.min("id").alias("smallest"))
+        again = passages.join(smallest, "passage").filter("id > smallest")
+        spans = F.transform("starts", lambda x: F.struct(x.alias("first"), (x + window).alias("last")))
+        found = found.unionByName(again.select("id", spans.alias("spans")))
+        found = found.groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return found.unionByName(copies.dropDuplicates(["id"]))
 
 
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
