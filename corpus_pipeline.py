@@ -47,7 +47,7 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Turn texts into piece ids."""
-    return with_pieces(docs, load_model()).select("doc_id", "lang", "source", "piece_ids", F.size("piece_ids").alias("n_pieces"))
+    return with_pieces(docs.select("doc_id", "lang", "source", "text"), load_model()).select("doc_id", "lang", "source", "piece_ids", F.size("piece_ids").alias("n_pieces"))
 
 
 STAGES = [

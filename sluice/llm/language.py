@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,19 +33,20 @@ def _grams(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
 
     ASCII characters other than letters count as spaces; n-grams with two spaces in a row are 0.
     """
-    texts = pc.utf8_lower(texts.cast(pa.large_string()).fill_null(""))
     nothing, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
-    texts = pc.binary_join_element_wise(nothing, texts, nothing, space)
-    for first, last, data, offsets in chunks(texts):
-        b = np.zeros(len(data) + 3, dtype=np.uint32)
-        b[:-3] = _LETTERS[data]
-        blank = b == 32
-        grams = b[:-3] << 24 | b[1:-2] << 16 | b[2:-1] << 8 | b[3:]
-        grams[(blank[:-3] & blank[1:-2]) | (blank[1:-2] & blank[2:-1]) | (blank[2:-1] & blank[3:])] = 0
-        for back in range(1, 4):  # n-grams that run into the next text
-            at = offsets[1:] - back
-            grams[at[at >= 0]] = 0
-        yield first, last, grams, offsets
+    for first, last, _, _ in chunks(texts):
+        part = pc.utf8_lower(texts.slice(first, last - first).cast(pa.large_string()).fill_null(""))
+        part = pc.binary_join_element_wise(nothing, part, nothing, space)
+        for begin, end, data, offsets in chunks(part):
+            b = np.zeros(len(data) + 3, dtype=np.uint32)
+            b[:-3] = _LETTERS[data]
+            blank = b == 32
+            grams = b[:-3] << 24 | b[1:-2] << 16 | b[2:-1] << 8 | b[3:]
+            grams[(blank[:-3] & blank[1:-2]) | (blank[1:-2] & blank[2:-1]) | (blank[2:-1] & blank[3:])] = 0
+            for back in range(1, 4):  # n-grams that run into the next text
+                at = offsets[1:] - back
+                grams[at[at >= 0]] = 0
+            yield first + begin, first + end, grams, offsets
 
 
 def _slots(grams: np.ndarray) -> np.ndarray:
@@ -132,13 +132,12 @@ def with_language(docs: DataFrame, filters: LanguageFilters, pred: str = "lang_p
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
-    @F.pandas_udf(f"{pred} string, {score} double")
-    def judge(texts: pd.Series) -> pd.DataFrame:
-        column = pa.array(texts, type=pa.large_string(), from_pandas=True)
-        best, share = shared.value.predict(column)
-        letters = pc.match_substring_regex(column.fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
-        names = np.array([*shared.value.languages, UNKNOWN], dtype=object)
-        return pd.DataFrame({pred: names[np.where(letters, best, len(names) - 1)], score: np.where(letters, share, 0.0)})
+    @F.arrow_udf(f"{pred} string, {score} double")
+    def judge(texts: pa.Array) -> pa.Array:
+        best, share = shared.value.predict(texts)
+        letters = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
+        names = pa.array([*shared.value.languages, UNKNOWN]).take(pa.array(np.where(letters, best, len(shared.value.languages))))
+        return pa.StructArray.from_arrays([names, pa.array(np.where(letters, share, 0.0))], names=[pred, score])
 
     out = docs.withColumn("__language", judge(F.col("text")))
     return out.withColumns({pred: F.col("__language")[pred], score: F.col("__language")[score]}).drop("__language")

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import heapq
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.llm.textbytes import chunks, span_hashes
 
@@ -192,15 +195,32 @@ def load_model(path: str | None = None) -> PieceModel:
     return PieceModel(*double_array(known), scores, byte_ids, np.frombuffer(b"".join(text), np.uint8), bounds, runs)
 
 
-def with_pieces(docs: DataFrame, model: PieceModel, out: str = "piece_ids") -> DataFrame:
-    """Add the piece ids of every whole text; a null or empty text has none."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(texts)
+def with_pieces(docs: DataFrame, model: PieceModel, out: str = "piece_ids", restored: str | None = None) -> DataFrame:
+    """Add the piece ids of every whole text; a null or empty text has none.
 
-    return docs.withColumn(out, encode(F.col("text")))
+    ``restored`` names a column that tells whether decoding gives the text back
+    (the empty text for null).  Columns of these names are replaced.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    docs = docs.drop(out, restored or out)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text")
+            for first, last, _, _ in chunks(texts):
+                part = batch.slice(first, last - first)
+                own = texts.slice(first, last - first)
+                ids = shared.value.encode(own)
+                part = part.append_column(out, ids)
+                if restored:
+                    back = pa.array(shared.value.decode(ids), own.type)
+                    part = part.append_column(restored, pc.equal(back, own.fill_null("")))
+                yield part
+
+    extra = [T.StructField(out, T.ArrayType(T.IntegerType()))]
+    if restored:
+        extra.append(T.StructField(restored, T.BooleanType()))
+    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, *extra]))
 
 
 def with_text(encoded: DataFrame, model: PieceModel, ids: str = "piece_ids", out: str = "text") -> DataFrame:
@@ -218,7 +238,5 @@ def encoded_documents(spark: SparkSession, tables_dir: str, model_path: str | No
     """Encode every document and decode it again: its piece ids, their number, and whether the text came back."""
     model = load_model(model_path)
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    back = with_text(with_pieces(docs, model), model, out="decoded")
-    return back.select(
-        "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored")
-    )
+    found = with_pieces(docs, model, restored="restored")
+    return found.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "restored")

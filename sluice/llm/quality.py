@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,12 +183,12 @@ def with_quality(docs: DataFrame, field: LineField, out: str = "quality_score")
     """Add the quality (0 to 1) of every row's whole text; a null text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
-    @F.pandas_udf("double")
-    def judge(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def judge(texts: pa.Array) -> pa.Array:
         scores = np.empty(len(texts))
-        for first, last, data, offsets in chunks(pa.array(texts, type=pa.large_string(), from_pandas=True)):
+        for first, last, data, offsets in chunks(texts):
             scores[first:last] = shared.value.scores(*line_features(data, offsets))
-        return pd.Series(scores)
+        return pa.array(scores)
 
     return docs.withColumn(out, judge(F.col("text")))
 

@@ -26,7 +26,9 @@ def chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.nda
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.cast(pa.large_string())
+    if texts.null_count:
+        texts = texts.fill_null("")
     if not len(texts):
         return
     _, offsets, data = texts.buffers()
