@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.textbytes import chunks, lower_ascii, mix, run_hashes, span_hashes, word_spans
+from sluice.llm.textbytes import chunks, lower_ascii, mix, run_hashes, span_hashes, use_text_batches, word_spans
 from sluice.operators.graph import connected_components
 from sluice.sources import fs
 
@@ -149,6 +149,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, tree_r
     group's first text; texts not connected to it there visit all of the group's trees.
     """
     spark = docs.sparkSession
+    use_text_batches(spark)
     fs.ensure_checkpoint_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = docs.mapInArrow(_signatures(words), "doc_id long, n_shingles long, set_key binary, bands array<long>").checkpoint()

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.textbytes import chunks, sums_by_text
+from sluice.llm.textbytes import chunks, sums_by_text, use_text_batches
 
 UNKNOWN = "und"
 SLOTS_BITS = 20
@@ -91,6 +91,7 @@ def learn_filters(docs: DataFrame, per_language: int = 4000, least_rate: float =
     are at least ``least_share`` as frequent in it as in any other language.
     Languages are ordered by their number of texts, which decides ties.
     """
+    use_text_batches(docs.sparkSession)
     docs = docs.select("text", "lang").filter("text is not null and lang is not null")
     counts = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
     languages = sorted(counts, key=lambda x: (-counts[x], x))
@@ -130,6 +131,7 @@ def with_language(docs: DataFrame, filters: LanguageFilters, pred: str = "lang_p
 
     A text that is null or has no letter is ``und`` with score 0.  Only the text is looked at.
     """
+    use_text_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     @F.arrow_udf(f"{pred} string, {score} double")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.textbytes import chunks, lower_ascii, mix, run_hashes, span_hashes, word_spans
+from sluice.llm.textbytes import chunks, lower_ascii, mix, run_hashes, span_hashes, use_text_batches, word_spans
 
 SHINGLE, BANDS, ROWS = 5, 17, 2
 _SEEDS = np.random.default_rng(3).integers(0, 2**64, BANDS * ROWS, dtype=np.uint64)
@@ -125,6 +125,7 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least:
     count.  A text that is null or has fewer than five words holds no notice;
     repeated rows are reported each.
     """
+    use_text_batches(docs.sparkSession)
     index = docs.sparkSession.sparkContext.broadcast(NoticeIndex(notices))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

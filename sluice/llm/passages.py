@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.textbytes import chunks, mix, run_hashes, span_hashes, word_spans
+from sluice.llm.textbytes import chunks, mix, run_hashes, span_hashes, use_text_batches, word_spans
 from sluice.sources import fs
 
 GRAM = 10  # words in a symbol of the index; also in an anchor
@@ -170,6 +170,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, hot_anchor: int = HOT_ANCH
     """
     if window % GRAM or window < 2 * GRAM:
         raise ValueError(f"window must be a multiple of {GRAM}, {2 * GRAM} at least")
+    use_text_batches(docs.sparkSession)
     fs.ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text").filter("id is not null and text is not null")
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.llm.textbytes import chunks, span_hashes
+from sluice.llm.textbytes import chunks, span_hashes, use_text_batches
 
 SPACE, MARKER = 0x20, "▁"
 FALLBACK_COST = 10.0  # below the lowest score of any piece, for a character that no piece holds
@@ -201,6 +201,7 @@ def with_pieces(docs: DataFrame, model: PieceModel, out: str = "piece_ids", rest
     ``restored`` names a column that tells whether decoding gives the text back
     (the empty text for null).  Columns of these names are replaced.
     """
+    use_text_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop(out, restored or out)
 
@@ -225,6 +226,7 @@ def with_pieces(docs: DataFrame, model: PieceModel, out: str = "piece_ids", rest
 
 def with_text(encoded: DataFrame, model: PieceModel, ids: str = "piece_ids", out: str = "text") -> DataFrame:
     """Add the text that the piece ids stand for; null ids give null."""
+    use_text_batches(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("string")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.textbytes import chunks, lower_ascii, span_hashes, word_spans
+from sluice.llm.textbytes import chunks, lower_ascii, span_hashes, use_text_batches, word_spans
 
 _CLASSES = {
     "lower": range(97, 123), "upper": range(65, 91), "digit": range(48, 58), "space": (9, 11, 12, 13, 32),
@@ -155,6 +155,7 @@ def learn_quality(labelled: DataFrame, documents: int = 4000) -> LineField:
     line features reach the driver.  Without both labels every score is the
     prior of an untrained field, 0.5.
     """
+    use_text_batches(labelled.sparkSession)
     labelled = labelled.filter("quality in (0, 1)").select("text", "quality")
     n = labelled.count()
     sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1e6 * min(1.0, documents / max(n, 1)))
@@ -181,6 +182,7 @@ def learn_quality(labelled: DataFrame, documents: int = 4000) -> LineField:
 
 def with_quality(docs: DataFrame, field: LineField, out: str = "quality_score") -> DataFrame:
     """Add the quality (0 to 1) of every row's whole text; a null text counts as empty."""
+    use_text_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
     @F.arrow_udf("double")

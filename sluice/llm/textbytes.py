@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 300_000  # small enough for the arrays over it to stay in the processor's cache
 SPACE = np.zeros(256, dtype=bool)
@@ -19,6 +20,13 @@ _MULTIPLIER = 0x9E3779B97F4A7C13
 _CODES = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
 
 
+def use_text_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send texts to Python ``rows`` at a time, unless the session has its own setting; they are long rows."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, str(rows))
+
+
 def chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """``(first, last, data, offsets)`` for runs of texts of about CHUNK_BYTES; null is empty.
 
