@@ -14,6 +14,8 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
@@ -27,5 +29,20 @@ def normalize_plate(text: str | None) -> str | None:
 
 
 @pandas_udf(T.StringType())
-def plate_key(plates: pd.Series) -> pd.Series:
+def _unicode_key(plates: pd.Series) -> pd.Series:
     return plates.map(normalize_plate)
+
+
+def is_ascii(text: Column) -> Column:
+    return F.regexp_like(text, F.lit(r"^\p{ASCII}*$"))
+
+
+def ascii_key(text: Column) -> Column:
+    """The key of a plate of ASCII characters, which needs no normalisation."""
+    return F.upper(F.regexp_replace(text, "[^A-Za-z0-9]", ""))
+
+
+def with_plate_key(plates: DataFrame, column: str, out: str = "plate_key") -> DataFrame:
+    """Add each plate's key; only plates with other than ASCII characters go to Python."""
+    plain = plates.filter(F.col(column).isNull() | is_ascii(F.col(column))).withColumn(out, ascii_key(F.col(column)))
+    return plain.unionByName(plates.filter(~is_ascii(F.col(column))).withColumn(out, _unicode_key(column)))

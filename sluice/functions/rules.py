@@ -15,7 +15,8 @@ Built-in rules:
                  binary.  Other scalars (numbers, booleans, dates) fail only
                  on null, which is what comparing their text with ``""``
                  would give.
-``min:p``        fails when the value is below ``p``.
+``min:p``        fails when the value is below ``p``; text is read as a number,
+                 and text that is no number passes, here and in ``max``.
 ``max:p``        fails when the value is above ``p`` (NaN is above every number).
 ``maxLength:n``  fails when the text is longer than ``n`` characters.
 ``pattern:r``    fails when the text does not wholly match Java regex ``r``.
@@ -126,12 +127,17 @@ def _numeric_param(param: str | None, token: str) -> Column:
     return F.lit(int(number)) if number.is_integer() and "." not in param and "e" not in param.lower() else F.lit(number)
 
 
+def _number(value: Column, dtype: T.DataType) -> Column:
+    """Text is compared as a number; text that is no number is unknown and passes."""
+    return value.try_cast("double") if isinstance(dtype, T.StringType) else value
+
+
 def _min(value: Column, dtype: T.DataType, param: str | None, field: str):
-    return value < _numeric_param(param, f"min:{param}"), f"{field} is below {param}"
+    return _number(value, dtype) < _numeric_param(param, f"min:{param}"), f"{field} is below {param}"
 
 
 def _max(value: Column, dtype: T.DataType, param: str | None, field: str):
-    return value > _numeric_param(param, f"max:{param}"), f"{field} is above {param}"
+    return _number(value, dtype) > _numeric_param(param, f"max:{param}"), f"{field} is above {param}"
 
 
 def _max_length(value: Column, dtype: T.DataType, param: str | None, field: str):

@@ -19,6 +19,7 @@ and one small action per round checks convergence.
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 from pyspark.sql import DataFrame
@@ -30,15 +31,11 @@ from sluice.sources import fs
 log = logging.getLogger(__name__)
 
 
-class NoConvergence(RuntimeError):
-    """The propagation did not settle within the allowed rounds."""
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 60) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` for every node of ``edges``; component = smallest node id.
 
-    Node ids must be orderable (long ids are cheapest).  Raises
-    :class:`NoConvergence` instead of returning a partial answer.
+    Node ids must be orderable (long ids are cheapest).  Labels only ever get
+    smaller, so the rounds end when none changes.
     """
     spark = edges.sparkSession
     fs.ensure_checkpoint_dir(spark)
@@ -51,7 +48,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         .withColumnRenamed("u", "node")
         .checkpoint()
     )
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         neighbour_min = (
             both.join(labels.withColumnRenamed("node", "v").withColumnRenamed("label", "nl"), "v")
             .groupBy("u")
@@ -60,7 +57,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         )
         step = labels.join(neighbour_min, "node").select(
             "node", F.least("label", "nl").alias("label")
-        )
+        ).checkpoint()
         jumped = (
             step.alias("a")
             .join(step.alias("b"), F.col("a.label") == F.col("b.node"))
@@ -78,4 +75,3 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         log.info("components round %d: %s", round_no, "settled" if changed == 0 else "labels changed")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise NoConvergence(f"components did not settle in {max_rounds} rounds")

@@ -3,10 +3,8 @@
 Every report aggregates the record feed first (map-side partial aggregation,
 so a hot batch, broker or policy is combined per task before any shuffle) and
 only then joins the small per-batch result to batch and broker metadata.
-Joins to ``intake_batches`` are left to Spark's adaptive planner, which
-broadcasts that side only when its measured size is under the broadcast
-threshold; ``brokers`` is a reference list and is broadcast after a bounded
-row count shows it is small (``broadcast_if_small``).
+Joins to ``intake_batches`` and ``brokers`` are left to Spark's adaptive planner,
+which broadcasts a side only when its measured size is under the threshold.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ from pyspark.sql import functions as F
 from sluice.functions.rules import bind
 from sluice.functions.timecols import MICROS_PER_HOUR, hours_between, utc_date, utc_hour_start
 from sluice.operators.audit import check_failure_counts, outcome_counts
-from sluice.operators.joins import broadcast_if_small
 from sluice.operators.ordered import day_bucket, with_previous, with_running_sums
 from sluice.operators.validate import any_failure
 from sluice.plans.shipped import SHIPPED_CHECKS
@@ -36,7 +33,7 @@ def _batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _brokers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return broadcast_if_small(load_table(spark, tables_dir, "brokers"))
+    return load_table(spark, tables_dir, "brokers")
 
 
 def per_batch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -114,14 +114,16 @@ def restart_uncommitted_batches(spark: SparkSession, tables_dir: str, state_dir:
                                 run_time: datetime | str | None = None) -> DataFrame:
     """Re-ingest every batch whose latest run did not commit, and log a new run for each.
 
-    Outputs are partitioned by batch_id and overwritten per partition, so a
-    redone batch's earlier partial output is replaced and committed batches
-    are left untouched.  New run rows (next attempt, status committed) are
-    appended to ``<state_dir>/ingest_runs``.
+    A batch's accepted and rejected rows lie together in its own partition of
+    ``<state_dir>/records`` or ``<state_dir>/inputs`` (column outcome), so redoing
+    it replaces both sides at once and leaves other batches untouched.  New run
+    rows (next attempt, status committed) are appended to
+    ``<state_dir>/ingest_runs``, which the next restart reads too.
     """
     state = _out(spark, state_dir, "restart_uncommitted_batches")
     when = resolve_run_time(run_time)
-    redo = batches_to_redo(spark, tables_dir).checkpoint()
+    logged = spark.read.parquet(f"{state}/ingest_runs") if fs.exists(spark, f"{state}/ingest_runs") else None
+    redo = batches_to_redo(spark, tables_dir, logged).checkpoint()
 
     typed = load_table(spark, tables_dir, "policy_submissions").join(
         redo.filter(F.col("source_name") == "policy_records").select("batch_id"), "batch_id", "left_semi"
@@ -130,9 +132,7 @@ def restart_uncommitted_batches(spark: SparkSession, tables_dir: str, state_dir:
         redo.filter(F.col("source_name") == "policy_inputs").select("batch_id"), "batch_id", "left_semi"
     )
     for name, df in (("records", typed), ("inputs", lines)):
-        ok, ko = split(df, SHIPPED_CHECKS)
-        write_frame(ok, f"{state}/{name}/accepted", "parquet", "overwrite", partition_by=["batch_id"])
-        write_frame(ko, f"{state}/{name}/rejected", "parquet", "overwrite", partition_by=["batch_id"])
+        write_frame(with_outcome(df, SHIPPED_CHECKS), f"{state}/{name}", "parquet", "overwrite", partition_by=["batch_id"])
 
     rows = typed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")).unionByName(
         lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
@@ -140,11 +140,13 @@ def restart_uncommitted_batches(spark: SparkSession, tables_dir: str, state_dir:
     result = redo.join(rows, "batch_id", "left").select(
         "batch_id", "last_status", "attempts", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
     )
-    runs = load_table(spark, tables_dir, "ingest_runs")
-    next_id = runs.select(F.max("run_id")).scalar()
+    runs = load_table(spark, tables_dir, "ingest_runs").select("run_id")
+    if logged is not None:
+        runs = runs.unionByName(logged.select("run_id"))
+    next_id = runs.agg(F.max("run_id")).first()[0] or 0
     new_runs = redo.select(
         # Unique ids above every existing one, assigned without a global sort.
-        (F.coalesce(next_id, F.lit(0)) + 1 + F.monotonically_increasing_id()).alias("run_id"),
+        (F.lit(next_id) + 1 + F.monotonically_increasing_id()).alias("run_id"),
         "batch_id", F.lit("restart").alias("flow_name"), (F.col("attempts") + 1).cast("int").alias("attempt"),
         F.lit("committed").alias("status"),
         F.lit(when).cast("timestamp").alias("started_at"), F.lit(when).cast("timestamp").alias("finished_at"),

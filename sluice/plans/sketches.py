@@ -5,7 +5,7 @@
 * age percentiles: Greenwald-Khanna summaries (``percentile_approx``).
 * frequent policy numbers: exact, from per-task candidates (a value frequent
   overall is frequent in some task), so no count per distinct value is shuffled.
-* error sample: a seeded Bernoulli sample, kept independently per error row.
+* error sample: every error row is kept or not by a seeded hash of its own.
 """
 
 from __future__ import annotations
@@ -58,8 +58,14 @@ def frequent_policy_numbers(spark: SparkSession, tables_dir: str, min_share: flo
 
 
 def sample_errors_for_review(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """About ``fraction`` of all validation errors, each kept independently; same seed, same sample."""
+    """About ``fraction`` of all validation errors, each kept independently; same seed, same sample.
+
+    Equal errors are numbered, and a hash of seed, error and number decides, so the
+    sample doesn't depend on how the feed is split into files or tasks.
+    """
     errors = error_rows(_subs(spark, tables_dir), SHIPPED_CHECKS, ["submission_id"])
-    return errors.sample(withReplacement=False, fraction=fraction, seed=seed).select(
-        "submission_id", "field", "rule", "message"
-    )
+    columns = ["submission_id", "field", "rule", "message"]
+    copies = errors.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *columns, "copy"), F.lit(1_000_000))
+    return numbered.filter(draw < F.lit(fraction * 1_000_000)).select(*columns)

@@ -121,9 +121,18 @@ def corrupt_flag(raw: Column) -> Column:
 
 def parse_policy_line(line: Column) -> Column:
     """The policy text fields of one raw JSON line, as a struct (for tables of lines)."""
-    return F.from_json(line, POLICY_TEXT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    fields = F.from_json(line, POLICY_TEXT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    broken = F.from_json(F.lit("{"), POLICY_TEXT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    return F.when(is_json_object(line), fields).otherwise(broken.withField(CORRUPT_COLUMN, line))
+
+
+def is_json_object(line: Column) -> Column:
+    """True when the line is exactly one complete JSON object, with nothing before or after it."""
+    objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,string>>")
+    one = (F.size(objects) == 1) & objects[0].isNotNull()
+    return F.coalesce(one & F.regexp_like(line, F.lit(r"(?s)^\s*\{.*\}\s*$")), F.lit(False))
 
 
 def is_blank(line: Column) -> Column:
     """Empty or only white space (any Unicode white space counts for JSON too)."""
-    return F.regexp_like(line, F.lit("^\\s*$")) | line.isNull()
+    return F.regexp_like(line, F.lit("(?U)^\\s*$")) | line.isNull()

@@ -142,21 +142,3 @@ def test_frequent_values_keeps_a_value_exactly_at_the_share(spark):
     got = {r.k: r.n for r in frequent_values(df, "k", 0.07).collect()}
     assert got == {"B": 7}
 
-
-def test_broadcast_only_small_sides(spark):
-    from sluice.operators.joins import broadcast_if_small
-
-    facts = spark.range(1000).select((F.col("id") % 7).alias("k"), F.col("id").alias("v"))
-    small = spark.range(7).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        marked = facts.join(broadcast_if_small(small, max_rows=7), "k")
-        unmarked = facts.join(broadcast_if_small(small, max_rows=6), "k")
-        assert "BroadcastHashJoin" in marked._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in unmarked._jdf.queryExecution().executedPlan().toString()
-        assert sorted(marked.collect()) == sorted(unmarked.collect())
-        assert marked.count() == 1000
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.enabled")

@@ -42,17 +42,17 @@ def test_incremental_intake_resumes_from_its_mark(spark, sf_dir, tmp_path):
     assert written == later
 
 
-def test_restart_replaces_redone_batches_only(spark, sf_dir, tmp_path):
+def test_a_second_restart_redoes_nothing(spark, sf_dir, tmp_path):
     state = str(tmp_path / "restart")
     first = rework.restart_uncommitted_batches(spark, sf_dir, state_dir=state, run_time="2026-04-15 06:30:00")
+    redone = {r.batch_id for r in first.collect()}
+    assert redone
     again = rework.restart_uncommitted_batches(spark, sf_dir, state_dir=state, run_time="2026-04-15 07:30:00")
-    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
-    typed = spark.read.parquet(f"{state}/records/accepted").count() + spark.read.parquet(f"{state}/records/rejected").count()
-    redone_typed = {r.batch_id for r in first.collect()}
-    expected = spark.read.parquet(f"{sf_dir}/policy_submissions.parquet").filter(
-        F.col("batch_id").isin(list(redone_typed))).count()
-    assert typed == expected
-    assert spark.read.parquet(f"{state}/ingest_runs").count() == 2 * first.count()
+    assert again.count() == 0
+    expected = spark.read.parquet(f"{sf_dir}/policy_submissions.parquet").filter(F.col("batch_id").isin(list(redone))).count()
+    assert spark.read.parquet(f"{state}/records").count() == expected
+    runs = spark.read.parquet(f"{state}/ingest_runs")
+    assert runs.count() == len(redone) == runs.select("run_id").distinct().count()
 
 
 def test_incremental_rerun_from_the_same_mark_replaces_its_rows(spark, sf_dir, tmp_path):
