@@ -14,7 +14,7 @@ from sluice.llm.jaccard import similar_documents
 from sluice.llm.language import UNKNOWN, learn_filters, with_language
 from sluice.llm.mixing import mixed_documents
 from sluice.llm.passages import without_repeats
-from sluice.llm.pieces import load_model, with_pieces
+from sluice.llm.pieces import scored_model, with_pieces
 from sluice.sources import fs
 
 LEAST_LANGUAGE_SHARE = 0.25  # of a text's n-grams, in the language it is taken for
@@ -47,7 +47,7 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Turn texts into piece ids."""
-    return with_pieces(docs.select("doc_id", "lang", "source", "text"), load_model()).select("doc_id", "lang", "source", "piece_ids", F.size("piece_ids").alias("n_pieces"))
+    return with_pieces(docs.select("doc_id", "lang", "source", "text"), scored_model(docs)).select("doc_id", "lang", "source", "piece_ids", F.size("piece_ids").alias("n_pieces"))
 
 
 STAGES = [

@@ -4,6 +4,10 @@ The best segmentation of a text is the one whose pieces have the highest sum of
 log scores.  Pieces start at most at a space, never go over one, so the runs
 between spaces are segmented on their own and equal runs only once per batch;
 all of them advance through the trie and the Viterbi table together.
+
+A model file made by byte-pair merges holds merge ranks, not log scores; sums of
+ranks mean nothing.  :func:`learn_scores` gives its pieces log probabilities
+from how often the texts to encode use them.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.llm.textbytes import chunks, span_hashes, use_text_batches
+from sluice.llm.textbytes import CHUNK_BYTES, chunks, span_hashes, use_text_batches
+from sluice.sources import fs
 
 SPACE, MARKER = 0x20, "▁"
 FALLBACK_COST = 10.0  # below the lowest score of any piece, for a character that no piece holds
@@ -65,9 +70,24 @@ def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about CHUNK_BYTES: short rows in small batches would cost a full pass each."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= CHUNK_BYTES:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held = []
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 @dataclass(frozen=True)
 class PieceModel:
-    """``text`` and ``bounds`` hold the bytes of every piece, a space standing for the white-space marker."""
+    """``text`` and ``bounds`` hold the bytes of every piece, a space standing for the white-space marker.
+
+    ``ranked`` tells that ``scores`` are merge ranks and not log probabilities.
+    """
 
     base: np.ndarray
     check: np.ndarray
@@ -77,6 +97,24 @@ class PieceModel:
     text: np.ndarray
     bounds: np.ndarray
     runs: bool
+    ranked: bool = False
+
+    def _split(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """``(data, starts, ends, filled, lead)``: the runs that no piece goes beyond.
+
+        Every text that isn't empty (``filled``) gets a space in front, at ``lead``.
+        """
+        filled = np.flatnonzero(np.diff(offsets) > 0)
+        lead = offsets[:-1][filled]
+        data = np.insert(data, lead, SPACE)
+        lead = lead + np.arange(len(lead))
+        begins = np.zeros(len(data), bool)
+        if self.runs:
+            space = data == SPACE
+            begins[1:] = space[1:] & ~space[:-1]
+        begins[lead] = True
+        starts = np.flatnonzero(begins)
+        return data, starts, np.append(starts[1:], len(data)), filled, lead
 
     def _segment(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Per byte of ``data``: the id of the piece that starts there, or -1."""
@@ -135,17 +173,7 @@ class PieceModel:
         """The piece ids of each text; none for an empty or null one."""
         ids, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
         for _, _, data, offsets in chunks(texts):
-            filled = np.flatnonzero(np.diff(offsets) > 0)
-            lead = offsets[:-1][filled]
-            data = np.insert(data, lead, SPACE)  # every text starts with a space
-            lead = lead + np.arange(len(lead))
-            begins = np.zeros(len(data), bool)
-            if self.runs:
-                space = data == SPACE
-                begins[1:] = space[1:] & ~space[:-1]
-            begins[lead] = True
-            starts = np.flatnonzero(begins)
-            ends = np.append(starts[1:], len(data))
+            data, starts, ends, filled, lead = self._split(data, offsets)
             _, one, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
             own = _ragged(starts[one], (ends - starts)[one])
             length = (ends - starts)[one]
@@ -192,7 +220,70 @@ def load_model(path: str | None = None) -> PieceModel:
             known[text[-1]] = i
     runs = not any(b" " in piece.lstrip(b" ") for piece in known)
     bounds = np.concatenate([[0], np.cumsum([len(x) for x in text])])
-    return PieceModel(*double_array(known), scores, byte_ids, np.frombuffer(b"".join(text), np.uint8), bounds, runs)
+    ranked = bool((scores == np.round(scores)).all())  # log probabilities aren't all whole numbers
+    return PieceModel(*double_array(known), scores, byte_ids, np.frombuffer(b"".join(text), np.uint8), bounds, runs, ranked)
+
+
+def learn_scores(docs: DataFrame, model: PieceModel, rounds: int = 4) -> PieceModel:
+    """The model with each piece's log probability in the column text of all ``docs``.
+
+    Expectation-maximisation with best segmentations: the first round counts the
+    pieces of segmentations into as few pieces as possible, each later round those
+    of the best ones under the scores so far.  A piece that is never used counts as
+    half a use.  The texts are read once, into a table of their distinct runs.
+    """
+    spark = docs.sparkSession
+    use_text_batches(spark)
+    fs.ensure_checkpoint_dir(spark)
+    usable = np.unique(model.value[model.value >= 0])
+    frame = spark.sparkContext.broadcast(model)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in chunks(batch.column("text")):
+                data, starts, ends, _, _ = frame.value._split(data, offsets)
+                _, one, uses = np.unique(span_hashes(data, starts, ends), return_index=True, return_counts=True)
+                length = (ends - starts)[one]
+                own = data[_ragged(starts[one], length)]
+                bounds = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+                runs = pa.Array.from_buffers(pa.string(), len(one), [None, pa.py_buffer(bounds), pa.py_buffer(own)])
+                yield pa.RecordBatch.from_arrays([runs, pa.array(uses.astype(np.int64))], names=["run", "uses"])
+
+    runs = docs.select("text").mapInArrow(split, "run string, uses long").groupBy("run").agg(F.sum("uses").alias("uses")).checkpoint()
+
+    def counted(scores: np.ndarray) -> np.ndarray:
+        shared = spark.sparkContext.broadcast(scores)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            scored, total = replace(frame.value, scores=shared.value), np.zeros(len(shared.value), np.int64)
+            for batch in _gathered(batches):
+                uses = batch.column("uses").to_numpy()
+                for first, last, data, offsets in chunks(batch.column("run")):
+                    chosen = scored._segment(data, offsets[:-1], np.diff(offsets))
+                    found = chosen >= 0
+                    np.add.at(total, chosen[found], np.repeat(uses[first:last], np.diff(offsets))[found])
+            used = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["piece", "uses"])
+
+        total = np.zeros(len(scores), np.int64)
+        for row in runs.mapInArrow(count, "piece long, uses long").groupBy("piece").agg(F.sum("uses").alias("uses")).collect():
+            total[row.piece] = row.uses
+        shared.destroy()
+        return total[usable]
+
+    scores = np.zeros(len(model.scores))
+    scores[usable] = -np.log(len(usable))
+    for _ in range(rounds):
+        uses = counted(scores) + 0.5
+        scores = np.zeros(len(model.scores))
+        scores[usable] = np.log(uses / uses.sum())
+    return replace(model, scores=scores, ranked=False)
+
+
+def scored_model(docs: DataFrame, path: str | None = None) -> PieceModel:
+    """The model of a file, with scores learned from ``docs`` if the file has none."""
+    model = load_model(path)
+    return learn_scores(docs, model) if model.ranked else model
 
 
 def with_pieces(docs: DataFrame, model: PieceModel, out: str = "piece_ids", restored: str | None = None) -> DataFrame:
@@ -238,7 +329,7 @@ def with_text(encoded: DataFrame, model: PieceModel, ids: str = "piece_ids", out
 
 def encoded_documents(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document and decode it again: its piece ids, their number, and whether the text came back."""
-    model = load_model(model_path)
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    model = scored_model(docs, model_path)
     found = with_pieces(docs, model, restored="restored")
     return found.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "restored")

@@ -137,6 +137,17 @@ def test_pieces_are_the_best_segmentation_and_decode_exactly(documents):
     assert pieces.with_pieces(empty(documents), model).count() == 0
 
 
+def test_words_that_are_pieces_are_not_cut(spark, scratch):
+    rows = [(i, "the international group of the other people and the people") for i in range(20)] + [(20, None), (21, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = pieces.encoded_documents(spark, scratch).collect()
+    assert {r.doc_id: r.n_pieces for r in found} == {i: len((t or "").split()) for i, t in rows}
+    assert all(r.restored for r in found)
+    model = pieces.load_model()
+    uniform = pieces.learn_scores(spark.createDataFrame([], "text string"), model).scores
+    assert np.exp(uniform[uniform < 0]).sum() == pytest.approx(1)
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(2)
     make = lambda parts: " ".join("".join(rng.choice(parts) for _ in range(3)) for _ in range(30))
