@@ -136,6 +136,23 @@ def _join_cell(percent: int):
     return join
 
 
+def loose_visits(large: DataFrame, loose: DataFrame, tree_rows: int) -> DataFrame:
+    """``(cell, member, asking)``: cells in which every loose text meets every text of its group.
+
+    ``large`` has the columns leader, cell and member, ``loose`` leader and member.
+    The loose texts of a group are dealt to blocks of about ``tree_rows``, and each block
+    visits each of the group's cells by itself, so a cell's size doesn't grow with the group.
+    """
+    blocks = loose.groupBy("leader").agg(F.ceil(F.count("*") / tree_rows).alias("blocks"))
+    block = F.pmod(F.xxhash64("member", F.lit("block")), "blocks")
+    cell = F.concat_ws("/", "cell", "block").alias("cell")
+    cells = large.select("leader", "cell").distinct()
+    visits = loose.join(blocks, "leader").withColumn("block", block).join(cells, "leader").select(cell, "member", F.lit(True).alias("asking"))
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    hosts = large.join(blocks, "leader").withColumn("block", every_block).select(cell, "member", F.lit(False).alias("asking"))
+    return visits.unionByName(hosts)
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, tree_rows: int = 2000) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``: the groups of texts connected by similar pairs.
 
@@ -146,7 +163,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, tree_r
     and are reported each.
 
     A group of more than ``tree_rows`` texts is dealt to several R-trees, each with the
-    group's first text; texts not connected to it there visit all of the group's trees.
+    group's first text; texts not connected to it there visit all of the group's trees,
+    in blocks of about ``tree_rows``.
     """
     spark = docs.sparkSession
     use_text_batches(spark)
@@ -191,10 +209,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, tree_r
     if large.limit(1).count():
         tied = links.select("member", F.col("root").alias("first"))
         loose = large.join(tied, ["first", "member"], "left_anti").select("leader", "member").distinct()
-        cells = large.select("leader", "cell").distinct()
-        visits = loose.join(cells, "leader").select("cell", "member", F.lit(True).alias("asking"))
-        hosts = large.join(visits.select("cell").distinct(), "cell", "left_semi").select("cell", "member", F.lit(False).alias("asking"))
-        links = links.unionByName(joined(visits.unionByName(hosts))).distinct()
+        links = links.unionByName(joined(loose_visits(large, loose, tree_rows))).distinct()
     groups = connected_components(links.filter("member != root"), "member", "root")
     member = classes.select("set_key", "member").join(groups.withColumnRenamed("node", "member"), "member", "left")
     member = member.select("set_key", F.coalesce("component", "member").alias("component_id"))
