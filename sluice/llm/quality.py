@@ -148,17 +148,30 @@ def fit(features: np.ndarray, size: np.ndarray, bounds: np.ndarray, good: np.nda
     return LineField(field.weights, field.bonds, float(max(beta[0], 0.05)), float(beta[1]))
 
 
+def training_sample(labelled: DataFrame, documents: int) -> DataFrame:
+    """At most ``documents`` labelled rows (text, quality), drawn by a hash of the row's other columns.
+
+    Equal texts are drawn one by one, so copies and null texts keep their share.
+    Rows without other columns are drawn by their texts.
+    """
+    labelled = labelled.filter("quality in (0, 1)")
+    others = [c for c in labelled.columns if c not in ("text", "quality")] or ["text"]
+    drawn = labelled.select("text", "quality", F.xxhash64(*others).alias("__draw"))
+    # first a few more than needed, so that few texts are sorted
+    share = min(1.0, (1.2 * documents + 200) / max(labelled.count(), 1))
+    near = drawn.filter(F.col("__draw") <= F.lit(min(int(share * 2**64) - 2**63, 2**63 - 1)))
+    return near.orderBy("__draw", F.xxhash64("text"), "quality").limit(documents).select("text", "quality")
+
+
 def learn_quality(labelled: DataFrame, documents: int = 4000) -> LineField:
     """Learn from the columns text and quality (1 good, 0 bad; null teaches nothing).
 
-    About ``documents`` texts are used, chosen by a hash of the text; only their
+    At most ``documents`` rows are used (see :func:`training_sample`); only their
     line features reach the driver.  Without both labels every score is the
     prior of an untrained field, 0.5.
     """
     use_text_batches(labelled.sparkSession)
-    labelled = labelled.filter("quality in (0, 1)").select("text", "quality")
-    n = labelled.count()
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1e6 * min(1.0, documents / max(n, 1)))
+    sample = training_sample(labelled, documents)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
