@@ -1,11 +1,11 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
 Every source's documents are put in a fixed random order and cut into blocks of
-equal numbers of words.  The mix is a row of slots, one block each.  Slot ``i``
-takes the golden-ratio point ``frac(i * phi)`` and belongs to the source whose
-share of the cumulative weights holds that point, so that any stretch of the
-schedule has the target proportions.  The n-th slot of a source takes its n-th
-block, and starts over after the last one.
+equal numbers of words, smaller ones for a small source.  The mix is a row of
+slots, one block each.  A source has as many slots as its target needs, at equal
+distances; source ``i`` begins at the golden-ratio point ``frac(i * phi)`` of its
+distance, so that any stretch of the schedule has the target proportions.  The
+n-th slot of a source takes its n-th block, and starts over after the last one.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 GOLDEN = (math.sqrt(5) - 1) / 2
 BUCKET_ROWS = 2000
+LEAST_BLOCKS = 32  # in a source and in its target, if they have as many words
 
 
 def word_count(text: Column) -> Column:
@@ -73,23 +74,35 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], cap: float) -> pd
     )
 
 
-def schedule(spark: SparkSession, sources: pd.DataFrame, block_words: int, cap: float) -> DataFrame:
-    """The mix: one row per slot with source_no and block.  Slots past ``cap`` uses of a source's blocks stay out."""
-    total = int(sources["source_size"].sum())
-    bounds = np.cumsum(sources["target"].to_numpy()) / max(total, 1)
-    blocks = -(-sources["source_size"].to_numpy() // block_words)
+def with_slots(sources: pd.DataFrame, block_words: int, cap: float) -> pd.DataFrame:
+    """Add each source's block_words (at most the given), blocks and slots.
 
-    def pick(slots: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in slots:
-            high, low = np.divmod(part["id"].to_numpy(), 1 << 20)
-            point = (high * ((GOLDEN * (1 << 20)) % 1.0) + (low + 0.5) * GOLDEN) % 1.0
-            chosen = np.minimum(np.searchsorted(bounds, point, side="right"), np.flatnonzero(blocks)[-1])
-            yield pd.DataFrame({"slot": part["id"], "source_no": chosen.astype(np.int32), "blocks": blocks[chosen]})
+    The slots take whole passes over the source and then the blocks that come nearest
+    to the rest of the target; a source with a target has one slot at least.
+    """
+    size, target = sources["source_size"].to_numpy(np.int64), sources["target"].to_numpy(float)
+    words = np.clip(np.minimum(size, target) // LEAST_BLOCKS, 1, block_words).astype(np.int64)
+    blocks = -(-size // words)
+    passes, rest = np.divmod(target, np.maximum(size, 1))
+    slots = np.maximum(passes * blocks + np.minimum(np.round(rest / words), blocks), target > 0)
+    slots = np.minimum(slots, np.floor(cap * blocks)).astype(np.int64)
+    return sources.assign(block_words=words, blocks=blocks, slots=slots)
+
+
+def schedule(spark: SparkSession, sources: pd.DataFrame) -> DataFrame:
+    """The mix: one row per slot with its place (0 to 1), source_no and block."""
+    blocks, slots = sources["blocks"].to_numpy(), sources["slots"].to_numpy()
+    ends = np.cumsum(slots)
+
+    def pick(ids: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in ids:
+            number = part["id"].to_numpy()
+            chosen = np.searchsorted(ends, number, side="right")
+            rank = number - (ends - slots)[chosen]
+            place = (rank + (chosen + 1) * GOLDEN % 1.0) / slots[chosen]
+            yield pd.DataFrame({"place": place, "source_no": chosen.astype(np.int32), "block": rank % blocks[chosen]})
 
-    slots = spark.range(-(-total // block_words)).mapInPandas(pick, "slot long, source_no int, blocks long")
-    slots = slots.withColumn("stretch", F.floor(F.col("slot") / BUCKET_ROWS))
-    ranked = _before(slots, "stretch", ["slot"], F.lit(1), "rank").filter(F.col("rank") < cap * F.col("blocks"))
-    return ranked.select("slot", "source_no", (F.col("rank") % F.col("blocks")).alias("block"))
+    return spark.range(int(ends[-1])).mapInPandas(pick, "place double, source_no int, block long")
 
 
 def mix_plan(
@@ -106,32 +119,33 @@ def mix_plan(
     """
     spark = docs.sparkSession
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    sources = source_targets(sized, weights, cap)
-    shape = "source_no int, source string, source_size long, target double"
+    sources = with_slots(source_targets(sized, weights, cap), block_words, cap)
+    shape = "source_no int, source string, source_size long, target double, block_words long, blocks long, slots long"
     known = spark.createDataFrame([tuple(r) for r in sources.astype(object).itertuples(index=False)], shape)
     row_count = docs.count()
     placed = (
         sized.join(F.broadcast(known.withColumnRenamed("source", "s")), F.col("source").eqNullSafe(F.col("s")))
-        .drop("s")
+        .drop("s", "blocks", "slots")
         .withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
         .withColumn("bucket", F.pmod("draw", F.lit(-(-row_count // BUCKET_ROWS) or 1)))
     )
     placed = _before(placed, "bucket", ["draw", "doc_id", "size"], F.col("size"), "start")
     if not sources["source_size"].sum():
         return placed.select("doc_id", "source", "size", "source_size", "target", F.lit(0).cast("long").alias("taken"), F.lit(0).cast("long").alias("passes"))
-    uses = schedule(spark, sources, block_words, cap).groupBy("source_no", "block").agg(F.count("*").alias("uses"))
-    first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
+    uses = schedule(spark, sources).groupBy("source_no", "block").agg(F.count("*").alias("uses"))
+    words = F.col("block_words")
+    first, last = F.floor(F.col("start") / words), F.floor((F.col("start") + F.col("size") - 1) / words)
     spans = placed.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(first, last))))
-    inside = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words)
+    inside = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * words) - F.greatest("start", F.col("block") * words)
     uses_here = F.coalesce("uses", F.lit(0))
     return (
         spans.join(uses, ["source_no", "block"], "left")
-        .groupBy("doc_id", "source", "size", "source_size", "target", "start", "draw")
+        .groupBy("doc_id", "source", "size", "source_size", "target", "start", "draw", "block_words")
         .agg(
             F.coalesce(F.sum(inside * uses_here), F.lit(0)).alias("taken"),
             F.coalesce(F.max(F.when(F.col("block") == first, uses_here)), F.lit(0)).alias("passes"),
         )
-        .drop("start", "draw")
+        .drop("start", "draw", "block_words")
     )
 
 
