@@ -28,7 +28,8 @@ _NONE = np.uint64(2**64 - 1)
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[[c for c in range(128) if not chr(c).isalnum()]] = 0x20
 
-#: Common licence notices, as projects print them.
+#: Common licence notices, as projects print them: short wordings, the openings of grants and standard headers,
+#: and the titles of long licence texts.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "MIT": "Released under the MIT License.",
@@ -38,6 +39,27 @@ NOTICES = {
     "BSD (conditions)": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "GPL (notice)": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MIT (licensed)": "licensed under the MIT License",
+    "MIT (distributed)": "distributed under the MIT License",
+    "MIT (available)": "available under the MIT License",
+    "MIT (terms)": "terms of the MIT License",
+    "ISC (licensed)": "licensed under the ISC License",
+    "ISC (grant)": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "BSD (licensed)": "licensed under the BSD License",
+    "CC-BY-4.0": "Licensed under CC BY 4.0.",
+    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+    "CC-BY-4.0 (notice)": "licensed under a Creative Commons Attribution 4.0 International License",
+    "CC-BY-SA-4.0 (notice)": "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "CC-BY-NC-4.0 (notice)": "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "LGPL (notice)": "free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "AGPL (notice)": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "MPL-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1",
+    "Apache-2.0 (text)": "Apache License Version 2.0, January 2004",
+    "GPL-2.0 (text)": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0 (text)": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1 (text)": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0 (text)": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0 (text)": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
 }
 
 
@@ -88,7 +110,10 @@ class NoticeIndex:
         self.values = np.array([[mix(x ^ seed).min() for x in self.shingles] for seed in _SEEDS])
 
     def scan(self, data: np.ndarray, offsets: np.ndarray, least: float) -> Iterator[tuple[int, int, float, int]]:
-        """``(text, notice, share, place)`` of each notice found in each text, at its best place (in words)."""
+        """``(text, notice, share, place)`` of each notice found in each text, at its best place (in words).
+
+        Of notices that overlap, only the one with the largest share counts, then the longest.
+        """
         longest = self.lengths[-1]
         shingles, first, last = _shingles(data, offsets, longest)
         starts = []
@@ -102,9 +127,11 @@ class NoticeIndex:
             rows = range(band * ROWS, (band + 1) * ROWS)
             found = [_minima(shingles, _SEEDS[r], self.lengths, starts) for r in rows]
             for k, members in enumerate(self.members):
+                known = np.sort(self.values[rows[0], members])
+                near = np.flatnonzero(known[np.minimum(np.searchsorted(known, found[0][k]), len(known) - 1)] == found[0][k])
                 for notice in members:
-                    same = np.logical_and.reduce([f[k] == self.values[r, notice] for f, r in zip(found, rows, strict=True)])
-                    hits.update((notice, int(at)) for at in starts[k][same])
+                    same = np.logical_and.reduce([f[k][near] == self.values[r, notice] for f, r in zip(found, rows, strict=True)])
+                    hits.update((notice, int(at)) for at in starts[k][near[same]])
         best: dict[tuple[int, int], tuple[float, int]] = {}
         for notice, at in sorted(hits):
             text = int(np.searchsorted(first, at, side="right")) - 1
@@ -114,13 +141,20 @@ class NoticeIndex:
             if share >= least and share > best.get((text, notice), (0.0, 0))[0]:
                 place = int(low + np.isin(shingles[low:high], own).argmax() - first[text])
                 best[text, notice] = share, place
-        return ((text, notice, share, place) for (text, notice), (share, place) in sorted(best.items()))
+        taken: dict[int, list[tuple[int, int]]] = {}
+        kept = []
+        for (text, notice), (share, place) in sorted(best.items(), key=lambda x: (-x[1][0], -len(self.shingles[x[0][1]]), x[0])):
+            end = place + len(self.shingles[notice])
+            if all(end <= a or place >= b for a, b in taken.setdefault(text, [])):
+                taken[text].append((place, end))
+                kept.append((text, notice, share, place))
+        return iter(sorted(kept))
 
 
 def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least: float = 0.8) -> DataFrame:
     """``(doc_id, license, share, word)``: one row per document and notice found in its text.
 
-    ``share`` is the part of the notice's shingles that occur, at least ``least``;
+    Of overlapping notices only the best match is reported.  ``share`` is the part of the notice's shingles that occur, at least ``least``;
     ``word`` is where they begin, in words from 0.  Case and punctuation don't
     count.  A text that is null or has fewer than five words holds no notice;
     repeated rows are reported each.
