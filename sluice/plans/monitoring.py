@@ -279,7 +279,7 @@ def field_completeness_profile(spark: SparkSession, tables_dir: str) -> DataFram
         empties = blanks = nans = zero
         if isinstance(f.dataType, T.StringType):
             aggs.append(F.count_if(c == "").alias(f"e{i}"))
-            aggs.append(F.count_if(F.regexp_like(c, F.lit("^\\s+$"))).alias(f"b{i}"))
+            aggs.append(F.count_if(F.regexp_like(c, F.lit("(?U)^\\s+$"))).alias(f"b{i}"))
             empties, blanks = F.col(f"e{i}"), F.col(f"b{i}")
         elif isinstance(f.dataType, (T.ArrayType, T.MapType)):
             aggs.append(F.count_if(F.size(c) == 0).alias(f"e{i}"))

@@ -52,9 +52,10 @@ def frequent_policy_numbers(spark: SparkSession, tables_dir: str, min_share: flo
 
     Candidates come from each task's locally frequent values, so no count per
     distinct policy number is shuffled (see :mod:`sluice.operators.frequent`).
+    Null and "" are no policy numbers; their rows only count in the total.
     """
     found = frequent_values(_subs(spark, tables_dir), "policy_number", min_share)
-    return found.select("policy_number", "share")
+    return _has_policy(found).select("policy_number", "share")
 
 
 def sample_errors_for_review(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:

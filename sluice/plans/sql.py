@@ -428,7 +428,7 @@ FROM v
 FREQUENT_POLICY_NUMBERS_SQL = """
 WITH n AS (SELECT count(*) AS n FROM policy_submissions)
 SELECT policy_number, count(*) / (SELECT n FROM n) AS share FROM policy_submissions
-WHERE policy_number IS NOT NULL GROUP BY policy_number HAVING count(*) / (SELECT n FROM n) >= 0.01
+WHERE policy_number <> '' GROUP BY policy_number HAVING count(*) / (SELECT n FROM n) >= 0.01
 """
 
 REVALIDATE_QUARANTINE_SQL = f"""

@@ -4,10 +4,12 @@ Any Spark file format can be named (case-insensitive).  A source may declare
 a ``schema`` (DDL text or ``StructType``), which skips schema inference and
 turns absent fields and type mismatches into nulls, and reader ``options``.
 
-JSON Lines are the common input.  Spark's JSON reader gives one row per
-non-blank line, null for a missing key, and for a malformed line a row whose
-fields are all null with the raw text in ``_corrupt_record`` (when the schema
-has that column).
+JSON Lines are the common input.  With a declared schema there is one row per
+non-blank line: a missing key or a value of another type is null.  A line that
+is not exactly one complete JSON object gives a row whose fields are all null,
+with the raw text in ``_corrupt_record`` when the schema has that column.
+(Spark's own reader would take the first object of a line and drop what
+follows it.)  A source with reader options is left to Spark's reader.
 """
 
 from __future__ import annotations
@@ -77,60 +79,58 @@ def read_source(spark: SparkSession, spec: dict, *, base_path: str | None = None
 
     fmt = str(spec["format"]).lower()
     path = resolve_path(spec["path"], base_path)
-    reader = spark.read.format(fmt)
-    opts = dict(FORMAT_READ_DEFAULTS.get(fmt, {}))
-    opts.update({k: str(v) for k, v in (spec.get("options") or {}).items()})
-    if spec.get("schema") is not None:
-        reader = reader.schema(spec["schema"])
+    given = {k: str(v) for k, v in (spec.get("options") or {}).items()}
+    opts = {**FORMAT_READ_DEFAULTS.get(fmt, {}), **given}
+    schema = spec.get("schema")
+    as_lines = fmt == "json" and schema is not None and not given
+    reader = spark.read.format("text" if as_lines else fmt)
+    if schema is not None and not as_lines:
+        reader = reader.schema(schema)
     elif fmt == "csv":
         opts.setdefault("inferSchema", "true")
     try:
-        return reader.options(**opts).load(path)
+        found = reader.options(**opts).load(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise SourceError(f"source {spec.get('name')!r}: nothing matches {path}") from exc
         raise
+    return parse_lines(found, schema) if as_lines else found
 
 
-def read_jsonl(spark: SparkSession, path: str, schema=None, **options) -> DataFrame:
-    """Read JSON Lines files (a folder, file or pattern); one row per non-blank line."""
-    spec = {"name": path, "path": path, "format": "json", "schema": schema, "options": options}
-    return read_source(spark, spec)
+def parse_lines(lines: DataFrame, schema: T.StructType | str) -> DataFrame:
+    """Rows of ``schema`` from raw text lines (column ``value``), batch or streaming; blank lines give no row."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = T.StructType([f for f in schema.fields if f.name != CORRUPT_COLUMN])
+    parsed = lines.filter(~is_blank(F.col("value"))).withColumn("_object", parse_object(F.col("value"), fields))
+    broken = F.when(F.col("_object").isNull(), F.col("value"))
+    return parsed.select(*[(broken if f.name == CORRUPT_COLUMN else F.col("_object")[f.name]).alias(f.name) for f in schema.fields])
 
 
 def read_policy_lines(spark: SparkSession, path: str, *, typed: bool = False) -> DataFrame:
-    """Read policy JSON Lines with a declared schema (no inference pass).
+    """Policy JSON Lines with a declared schema (no inference pass), and ``corrupt``: the line is no JSON object.
 
-    Adds ``corrupt``: true when the line is not a JSON object.  With
-    ``typed=True`` driver_age is a bigint; a value of another JSON type makes
-    Spark mark the line, but such a line is still an object and not corrupt.
+    With ``typed=True`` driver_age is a bigint, and null where the value isn't one.
     """
-    df = read_jsonl(spark, path, POLICY_TYPED_SCHEMA if typed else POLICY_TEXT_SCHEMA)
-    return df.withColumn("corrupt", corrupt_flag(F.col(CORRUPT_COLUMN)))
+    schema = POLICY_TYPED_SCHEMA if typed else POLICY_TEXT_SCHEMA
+    df = read_source(spark, {"name": path, "path": path, "format": "json", "schema": schema})
+    return df.withColumn("corrupt", F.col(CORRUPT_COLUMN).isNotNull())
 
 
-def corrupt_flag(raw: Column) -> Column:
-    """True when the reader kept the raw text because the line is no JSON object.
+def parse_object(line: Column, schema: T.StructType | T.MapType) -> Column:
+    """The fields of a line that is exactly one complete JSON object; null for any other line.
 
-    Spark also keeps the text of an object whose value did not fit the declared
-    type; re-reading that text as a generic map tells the two apart.  Only
-    lines that were marked at all are re-read.
+    Spark's parser stops at the end of the first value, so the line is read inside an
+    object and inside an array of one: no text after the value fits both.
     """
-    return raw.isNotNull() & F.from_json(raw, "map<string,string>").isNull()
-
-
-def parse_policy_line(line: Column) -> Column:
-    """The policy text fields of one raw JSON line, as a struct (for tables of lines)."""
-    fields = F.from_json(line, POLICY_TEXT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    broken = F.from_json(F.lit("{"), POLICY_TEXT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    return F.when(is_json_object(line), fields).otherwise(broken.withField(CORRUPT_COLUMN, line))
+    inside = F.from_json(
+        F.concat(F.lit('{"v":'), line, F.lit("}")), T.StructType([T.StructField("v", schema)]), {"allowSingleQuotes": "false"}
+    )["v"]
+    return F.when(F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1, inside)
 
 
 def is_json_object(line: Column) -> Column:
     """True when the line is exactly one complete JSON object, with nothing before or after it."""
-    objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,string>>")
-    one = (F.size(objects) == 1) & objects[0].isNotNull()
-    return F.coalesce(one & F.regexp_like(line, F.lit(r"(?s)^\s*\{.*\}\s*$")), F.lit(False))
+    return parse_object(line, T.MapType(T.StringType(), T.StringType())).isNotNull()
 
 
 def is_blank(line: Column) -> Column:

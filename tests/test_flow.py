@@ -1,6 +1,7 @@
 """End-to-end flow runs from JSON Lines files to files, on made-up policy records."""
 
 import glob
+import itertools
 import json
 import os
 
@@ -12,22 +13,26 @@ from sluice.plans.flow import run_flow
 from sluice.plans.shipped import intake_document
 from sluice.sources.writers import SinkError
 
-# Made up for the tests: one row per way of failing the three checks, and three rows that pass.
-SAMPLE = [
-    {"policy_number": "T-1", "driver_age": 61, "plate_number": ""},
-    {"policy_number": "T-2", "plate_number": "no age"},
-    {"policy_number": "pass-a", "driver_age": 18, "plate_number": "P1"},
-    {"policy_number": "pass-b", "driver_age": 0, "plate_number": " "},
-    {"policy_number": "pass-c", "driver_age": 99, "plate_number": "null"},
-    {"policy_number": "", "driver_age": 33, "plate_number": ""},
-    {"driver_age": 27, "plate_number": "no number"},
-    {"policy_number": "", "driver_age": 72, "plate_number": "empty number"},
-    {"policy_number": "", "plate_number": ""},
-]
+# Made up for the tests: every kind of value of each field, and whether it breaks the field's shipped rule.
+TEXTS = [("absent", True), (None, True), ("", True), (" ", False), ("null", False), ("K7", False)]
+AGES = [("absent", True), (None, True), (0, False), (44, False)]
+MESSAGES = {"policy_number": "policy_number is empty", "plate_number": "plate_number is empty", "driver_age": "driver_age is null"}
+
+
+def truth_table():
+    """``(record, messages)`` for every combination of values."""
+    for values in itertools.product(TEXTS, TEXTS, AGES):
+        fields = dict(zip(MESSAGES, values))
+        yield {f: v for f, (v, _) in fields.items() if v != "absent"}, [MESSAGES[f] for f, (_, breaks) in fields.items() if breaks]
+
+
+CASES = list(truth_table())
+GOOD = [record for record, messages in CASES if not messages]
+BAD = [record for record, messages in CASES if messages]
 RUN_TIME = "2026-03-01 08:00:00"
 
 
-def land(folder, rows, name="sample.jsonl"):
+def land(folder, rows, name="records.jsonl"):
     os.makedirs(folder, exist_ok=True)
     with open(os.path.join(folder, name), "w") as f:
         for r in rows:
@@ -35,27 +40,27 @@ def land(folder, rows, name="sample.jsonl"):
 
 
 ERR = "array<struct<field:string,rule:string,message:string>>"
+FIELDS = "policy_number string, plate_number string, driver_age bigint"
 
 
 @pytest.mark.parametrize("persist", [False, True])
-def test_golden_sample(spark, tmp_path, persist):
-    land(str(tmp_path / "in"), SAMPLE)
+def test_shipped_flow_over_every_combination_of_values(spark, tmp_path, persist):
+    land(str(tmp_path / "in"), [record for record, _ in CASES])
     doc = intake_document(str(tmp_path / "in" / "*.jsonl"), str(tmp_path / "ok"), str(tmp_path / "ko"))
     doc["dataflows"][0]["sources"][0]["persist"] = persist
     result = run_flow(spark, doc, run_time=RUN_TIME)
-    assert result.counts["raw-ok"] == 3 and result.counts["raw-ko"] == 6
-    assert result.counts["policy_inputs"] == 9 and result.counts["validation_ok"] == 3
-    ok = spark.read.schema("driver_age bigint, plate_number string, policy_number string, ingestion_dt string").json(str(tmp_path / "ok"))
-    ko = spark.read.schema(f"driver_age bigint, plate_number string, policy_number string, validation_errors {ERR}, ingestion_dt string").json(str(tmp_path / "ko"))
+    assert result.counts["raw-ok"] == len(GOOD) == 18 and result.counts["raw-ko"] == len(BAD) == 126
+    assert result.counts["policy_inputs"] == 144 and result.counts["validation_ok"] == 18
     assert result.datasets["stamp_accepted"].columns == ["driver_age", "plate_number", "policy_number", "ingestion_dt"]
     assert result.datasets["stamp_rejected"].columns[-2:] == ["validation_errors", "ingestion_dt"]
-    assert sorted(r.policy_number for r in ok.collect()) == ["pass-a", "pass-b", "pass-c"]
-    errs = {(r.policy_number, r.plate_number): [e.field for e in r.validation_errors] for r in ko.collect()}
-    assert errs[("", "")] in (["policy_number", "plate_number"], ["policy_number", "plate_number", "driver_age"])
-    total = ko.select(F.sum(F.size("validation_errors"))).first()[0]
-    assert total == 9
-    stamps = {r.ingestion_dt for r in ok.union(ko.drop("validation_errors")).collect()}
-    assert stamps == {RUN_TIME}
+
+    key = lambda record: tuple(record.get(f) for f in MESSAGES)
+    ok = spark.read.schema(f"{FIELDS}, ingestion_dt string").json(str(tmp_path / "ok")).collect()
+    ko = spark.read.schema(f"{FIELDS}, validation_errors {ERR}, ingestion_dt string").json(str(tmp_path / "ko")).collect()
+    assert sorted(map(key, (r.asDict() for r in ok))) == sorted(map(key, GOOD))
+    told = sorted(((key(r.asDict()), [e.message for e in r.validation_errors]) for r in ko), key=repr)
+    assert told == sorted(((key(record), messages) for record, messages in CASES if messages), key=repr)
+    assert {r.ingestion_dt for r in ok + ko} == {RUN_TIME}
     assert glob.glob(str(tmp_path / "ok" / "part-*.jsonl")) and not glob.glob(str(tmp_path / "ok" / "part-*.json"))
 
 
@@ -73,7 +78,7 @@ def test_all_rejected_still_writes_empty_accepted_and_clean_rerun_empties_reject
 
 
 def test_two_paths_two_validations_and_live_clock(spark, tmp_path):
-    land(str(tmp_path / "in"), SAMPLE)
+    land(str(tmp_path / "in"), GOOD + BAD)
     doc = intake_document(str(tmp_path / "in"), str(tmp_path / "ok1"), str(tmp_path / "ko"), sink_format="parquet")
     flow = doc["dataflows"][0]
     flow["sinks"][0]["paths"].append(str(tmp_path / "ok2"))
@@ -89,26 +94,26 @@ def test_two_paths_two_validations_and_live_clock(spark, tmp_path):
 
 
 def test_document_problems_raise_before_any_write(spark, tmp_path):
-    land(str(tmp_path / "in"), SAMPLE)
+    land(str(tmp_path / "in"), GOOD + BAD)
     doc = intake_document(str(tmp_path / "in"), str(tmp_path / "ok"), str(tmp_path / "ko"))
     doc["dataflows"][0]["transformations"][0]["params"]["validations"][0]["validations"] = ["notnull"]
     with pytest.raises(FlowDocumentError):
         run_flow(spark, doc)
     assert not os.path.exists(tmp_path / "ok")
     result = run_flow(spark, doc, strict=False, run_time=RUN_TIME)
-    assert result.counts["raw-ok"] + result.counts["raw-ko"] == 9
+    assert result.counts["raw-ok"] + result.counts["raw-ko"] == len(CASES)
 
 
 def test_sink_over_its_own_source_is_refused(spark, tmp_path):
-    land(str(tmp_path / "in"), SAMPLE)
+    land(str(tmp_path / "in"), GOOD + BAD)
     doc = intake_document(str(tmp_path / "in"), str(tmp_path / "in"), str(tmp_path / "ko"))
     with pytest.raises(SinkError):
         run_flow(spark, doc)
-    assert os.path.exists(tmp_path / "in" / "sample.jsonl")
+    assert os.path.exists(tmp_path / "in" / "records.jsonl")
 
 
 def test_failing_second_sink_leaves_first_written(spark, tmp_path):
-    land(str(tmp_path / "in"), SAMPLE)
+    land(str(tmp_path / "in"), GOOD + BAD)
     os.makedirs(tmp_path / "ko")
     doc = intake_document(str(tmp_path / "in"), str(tmp_path / "ok"), str(tmp_path / "ko"), save_mode="overwrite")
     doc["dataflows"][0]["sinks"][1]["saveMode"] = "error"
@@ -118,9 +123,9 @@ def test_failing_second_sink_leaves_first_written(spark, tmp_path):
 
 
 def test_single_file_and_folder_named_like_a_file(spark, tmp_path):
-    land(str(tmp_path / "in"), SAMPLE[:3], "a.jsonl")
-    land(str(tmp_path / "in"), SAMPLE[3:6], "b.jsonl")
-    land(str(tmp_path / "in"), SAMPLE[6:], "c.jsonl")
+    land(str(tmp_path / "in"), GOOD[:3], "a.jsonl")
+    land(str(tmp_path / "in"), GOOD[3:6], "b.jsonl")
+    land(str(tmp_path / "in"), BAD[:6], "c.jsonl")
     out = str(tmp_path / "out.json")
     doc = intake_document(str(tmp_path / "in"), out, str(tmp_path / "ko"))
     doc["dataflows"][0]["sinks"][0]["singleFile"] = True
@@ -133,7 +138,7 @@ def test_malformed_line_is_rejected_with_three_errors(spark, tmp_path):
     from sluice.sources.readers import POLICY_TEXT_SCHEMA
 
     # Made-up broken line between two valid ones.
-    land(str(tmp_path / "in"), [SAMPLE[2], "{oops", SAMPLE[3]])
+    land(str(tmp_path / "in"), [GOOD[0], "{oops", GOOD[1]])
     doc = intake_document(str(tmp_path / "in"), str(tmp_path / "ok"), str(tmp_path / "ko"), sink_format="parquet",
                           schema=POLICY_TEXT_SCHEMA)
     run_flow(spark, doc, run_time=RUN_TIME)

@@ -142,3 +142,20 @@ def test_frequent_values_keeps_a_value_exactly_at_the_share(spark):
     got = {r.k: r.n for r in frequent_values(df, "k", 0.07).collect()}
     assert got == {"B": 7}
 
+
+
+def test_blank_policy_numbers_are_never_reported_as_frequent(spark, tmp_path):
+    from sluice.plans.sketches import frequent_policy_numbers
+
+    # Made-up records: "" and null are common, and count in the total only.
+    values = [""] * 40 + [None] * 10 + ["A"] * 30 + [" "] * 20
+    spark.createDataFrame([(v,) for v in values], "policy_number string").write.parquet(str(tmp_path / "policy_submissions.parquet"))
+    assert sorted(map(tuple, frequent_policy_numbers(spark, str(tmp_path)).collect())) == [(" ", 0.2), ("A", 0.3)]
+
+
+def test_completeness_counts_any_white_space_as_blank(spark, tmp_path):
+    from sluice.plans.monitoring import field_completeness_profile
+
+    rows = [("\u00a0\u3000",), (" \t",), ("",), (None,), ("x ",)]
+    spark.createDataFrame(rows, "notes string").write.parquet(str(tmp_path / "policy_submissions.parquet"))
+    assert [tuple(r) for r in field_completeness_profile(spark, str(tmp_path)).collect()] == [("notes", 5, 1, 1, 2, 0)]
