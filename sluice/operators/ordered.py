@@ -8,6 +8,9 @@ one-row-per-bucket table and joined back on ``(key, bucket)``:
 
 * :func:`with_previous`: the previous row's columns in key order; the first
   row of a bucket takes the last row of the key's previous non-empty bucket.
+* :func:`with_next_match`: for each row the next later row of another table
+  with the same key; after the last one of a bucket comes the first of the
+  key's next non-empty bucket.
 * :func:`with_running_sums`: cumulative sums in key order; a bucket's rows
   add the totals of all earlier buckets of the key.
 
@@ -48,6 +51,36 @@ def with_previous(df: DataFrame, key: str, bucket: str, order: list[str], cols:
     return out.drop("_pos", "_pb_exists", *[f"_lag_{c}" for c in cols], *[f"_pb_{c}" for c in cols])
 
 
+def with_next_match(df: DataFrame, other: DataFrame, keys: list[str], time: str, value: str, bucket: Column,
+                    prefix: str = "next_") -> DataFrame:
+    """Add ``<prefix><value>`` and ``<prefix><time>``: the earliest later row of ``other`` with equal ``keys``.
+
+    Later means a greater ``time``, never an equal one; of several rows at that
+    time the smallest ``value`` counts.  Both are null where there is none.
+    ``bucket`` is a coarse, monotone function of ``time`` (see :func:`day_bucket`).
+    ``keys`` and ``time`` must not be null.
+    """
+    # one candidate per key and moment, combined in each task before the shuffle
+    found = other.groupBy(*keys, time).agg(F.min(value).alias("_value"))
+    found = found.withColumn("_bucket", bucket).withColumn("_candidate", F.struct(time, F.col("_value").alias("value")))
+    rows = df.withColumn("_bucket", bucket)
+
+    # the first candidate of any later bucket, from one row per key and bucket
+    heads = found.select(*keys, "_bucket", "_candidate").unionByName(rows.select(*keys, "_bucket"), allowMissingColumns=True)
+    later = Window.partitionBy(*keys).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    heads = heads.groupBy(*keys, "_bucket").agg(F.min("_candidate").alias("_head")).select(
+        *keys, "_bucket", F.last("_head", ignorenulls=True).over(later).alias("_beyond"))
+
+    # inside a bucket from the latest row back: at equal times a row comes before the candidates, and so doesn't see them
+    both = rows.withColumn("_is_row", F.lit(True)).unionByName(
+        found.select(*keys, time, "_bucket", "_candidate", F.lit(False).alias("_is_row")), allowMissingColumns=True)
+    seen = Window.partitionBy(*keys, "_bucket").orderBy(F.desc(time), F.desc("_is_row")).rowsBetween(Window.unboundedPreceding, 0)
+    inside = both.withColumn("_near", F.last("_candidate", ignorenulls=True).over(seen)).filter("_is_row")
+    match = F.coalesce("_near", "_beyond")
+    return inside.join(heads, [*keys, "_bucket"], "left").select(
+        *df.columns, match["value"].alias(f"{prefix}{value}"), match[time].alias(f"{prefix}{time}"))
+
+
 def with_running_sums(df: DataFrame, key: str, bucket: str, order: list[str], values: list[str],
                       suffix: str = "_running") -> DataFrame:
     """Add ``<value><suffix>``: the sum of ``value`` over the key's rows up to and including this one."""

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.stamps import format_stamp, resolve_run_time
+from sluice.functions.timecols import MICROS_PER_HOUR, hours_between
 from sluice.operators.audit import outcome_counts
+from sluice.operators.ordered import with_next_match
 from sluice.operators.validate import split, with_outcome
 from sluice.plans.lines import parsed_lines
 from sluice.plans.runlog import batches_to_redo
@@ -176,3 +178,27 @@ def quarantine_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if((F.coalesce(F.size("validation_errors"), F.lit(0)) > 0) & ~failing).alias("stale_errors"),
         F.min("ingestion_dt").alias("oldest_ingestion_dt"),
     )
+
+
+def rejected_record_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rejected typed record (copies dropped): the first later accepted record that replaces it, if any.
+
+    That is one with the same policy number and, where the rejected record has a
+    plate, the same plate.  Records without a policy number are never resolved.
+    Per policy and plate, records are ordered only within hours, so a policy that
+    holds many records is spread over many groups.
+    """
+    feed = load_table(spark, tables_dir, "policy_submissions").select(
+        "submission_id", "batch_id", "policy_number", "plate_number", "driver_age", "received_at")
+    accepted, rejected = split(feed, SHIPPED_CHECKS)
+    rejected = rejected.dropDuplicates(["submission_id"]).drop("driver_age", "validation_errors")
+    named = F.coalesce(F.col("policy_number") != "", F.lit(False))
+    # "" stands for any plate: every accepted record answers under its plate and under ""
+    wanted = rejected.filter(named).withColumn("plate_number", F.coalesce("plate_number", F.lit("")))
+    offered = accepted.withColumn("plate_number", F.explode(F.array(F.col("plate_number"), F.lit(""))))
+    hour = F.floor(F.unix_micros("received_at") / F.lit(MICROS_PER_HOUR))
+    found = with_next_match(wanted, offered, ["policy_number", "plate_number"], "received_at", "submission_id", hour)
+    keep = ["submission_id", "batch_id", "policy_number"]
+    resolved = found.select(*keep, F.col("next_submission_id").alias("resolved_by"),
+                            hours_between("next_received_at", "received_at").alias("hours_to_resolve"))
+    return resolved.unionByName(rejected.filter(~named).select(*keep), allowMissingColumns=True)

@@ -542,6 +542,57 @@ SELECT batch_id, count(*) AS rows,
 FROM policy_submissions GROUP BY batch_id
 """
 
+# Typed records and non-blank lines in one form.  A line's driver_age is an unquoted whole number of 64 bits.
+_BOTH_FEEDS = r"""
+l AS (SELECT p.batch_id, line_no, line, received_at, coalesce(json_type(CASE WHEN json_valid(line) THEN line END) = 'OBJECT', false) AS obj
+      FROM policy_lines p JOIN intake_batches USING (batch_id) WHERE NOT regexp_matches(line, '^\s*$')),
+feeds AS (
+  SELECT 'policy_records' AS source_name, batch_id, line_no, submission_id, policy_number, driver_age, plate_number, premium, start_date, channel,
+         event_time AS recorded_at FROM policy_submissions
+  UNION ALL
+  SELECT 'policy_inputs', batch_id, line_no, NULL, CASE WHEN obj THEN json_extract_string(line, '$.policy_number') END,
+         CASE WHEN obj AND json_type(line, '$.driver_age') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(line, '$.driver_age') AS BIGINT) END,
+         CASE WHEN obj THEN json_extract_string(line, '$.plate_number') END, NULL, NULL, NULL, received_at FROM l)
+"""
+
+NIGHTLY_INTAKE_CYCLE_SQL = f"""
+WITH {_BOTH_FEEDS},
+f AS (SELECT *, {_FAIL} AS bad FROM feeds WHERE batch_id IN (SELECT batch_id FROM intake_batches)
+      AND batch_id NOT IN (SELECT batch_id FROM ingest_runs WHERE lower(status) = 'committed')),
+w AS (SELECT *, row_number() OVER (PARTITION BY bad, policy_number ORDER BY recorded_at DESC, batch_id DESC, line_no DESC, submission_id DESC) AS place FROM f)
+SELECT source_name, batch_id, line_no, w.policy_number,
+       CASE WHEN bad THEN 'quarantined' WHEN place > 1 THEN 'unused' WHEN m.policy_number IS NULL THEN 'inserted'
+            WHEN recorded_at > updated_at AND (w.driver_age IS DISTINCT FROM m.driver_age OR w.plate_number IS DISTINCT FROM m.plate_number
+              OR source_name = 'policy_records' AND (w.premium IS DISTINCT FROM m.premium OR w.start_date IS DISTINCT FROM m.start_date
+                OR w.channel IS DISTINCT FROM m.channel)) THEN 'updated' ELSE 'unused' END AS fate
+FROM w LEFT JOIN policy_master m USING (policy_number)
+"""
+
+REJECTED_RECORD_RESOLUTION_SQL = f"""
+WITH s AS (SELECT DISTINCT submission_id, batch_id, policy_number, plate_number, received_at, {_FAIL} AS bad FROM policy_submissions),
+a AS (SELECT DISTINCT policy_number, plate_number, received_at, submission_id FROM s WHERE NOT bad),
+found AS (SELECT r.submission_id, min({{'at': a.received_at, 'id': a.submission_id}}) AS x
+          FROM s r JOIN a ON r.policy_number = a.policy_number AND a.received_at > r.received_at
+            AND (coalesce(r.plate_number, '') = '' OR r.plate_number = a.plate_number)
+          WHERE r.bad GROUP BY r.submission_id)
+SELECT submission_id, batch_id, policy_number, x.id AS resolved_by, (epoch_us(x.at) - epoch_us(received_at)) / 3600000000.0 AS hours_to_resolve
+FROM s LEFT JOIN found USING (submission_id) WHERE bad
+"""
+
+_NEWEST = "arg_max({a}, {{'t': recorded_at, 's': source, 'a': a, 'b': b}}) FILTER ({known}) AS {a}"
+CONSOLIDATED_POLICY_REGISTER_SQL = f"""
+WITH {_BOTH_FEEDS},
+c AS (SELECT *, if(source_name = 'policy_inputs', 1, 2) AS source, if(source_name = 'policy_inputs', batch_id, submission_id) AS a,
+             if(source_name = 'policy_inputs', line_no, 0) AS b FROM feeds WHERE NOT {_FAIL}
+      UNION ALL BY NAME
+      SELECT policy_number, driver_age, plate_number, premium, start_date, channel, updated_at AS recorded_at, 0 AS source, 0 AS a, 0 AS b FROM policy_master),
+n AS (SELECT * REPLACE (upper(regexp_replace(policy_number, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) AS policy_number) FROM c)
+SELECT policy_number, {", ".join(_NEWEST.format(a=x, known=f"{x} IS NOT NULL" + " AND NOT isnan(premium)" * (x == "premium")) for x in ("driver_age", "plate_number", "premium", "start_date", "channel"))},
+       max(recorded_at) AS updated_at,
+       concat_ws(',', if(bool_or(source = 2), 'records', NULL), if(bool_or(source = 1), 'lines', NULL), if(bool_or(source = 0), 'master', NULL)) AS sources
+FROM n WHERE policy_number NOT IN ('', 'NULL') GROUP BY policy_number
+"""
+
 QUERIES: dict[str, str] = {
     "validate_errors": VALIDATE_ERRORS_SQL,
     "validate_accepted": VALIDATE_ACCEPTED_SQL,
@@ -597,6 +648,9 @@ QUERIES: dict[str, str] = {
     "batch_sla_breaches": BATCH_SLA_BREACHES_SQL,
     "channel_variants": CHANNEL_VARIANTS_SQL,
     "policy_number_anomalies": POLICY_NUMBER_ANOMALIES_SQL,
+    "nightly_intake_cycle": NIGHTLY_INTAKE_CYCLE_SQL,
+    "rejected_record_resolution": REJECTED_RECORD_RESOLUTION_SQL,
+    "consolidated_policy_register": CONSOLIDATED_POLICY_REGISTER_SQL,
 }
 
 

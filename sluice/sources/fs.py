@@ -62,22 +62,31 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
 def publish_text(spark: SparkSession, folder: str, text: str) -> str:
     """Add a small text record (a pointer or a mark) to ``folder``; the newest one wins.
 
-    Each record is a new file named ``<UTC time>-<random>``, written under a
-    temporary name and published by rename, so readers never see a partial
-    record and nothing is overwritten or deleted.
+    Each record is a new file named ``<UTC time>-<random>``, so nothing is overwritten or deleted.
     """
     from datetime import datetime, timezone
 
+    name = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    return add_text(spark, folder, name, text)
+
+
+def add_text(spark: SparkSession, folder: str, name: str, text: str) -> str:
+    """Add the text file ``name`` to ``folder``; FileExistsError if it is there already.
+
+    It is written under a temporary name and published by rename, so readers
+    never see a part of it.
+    """
     fsys, _ = _fs_path(spark, folder)
     jvm = _jvm(spark)
-    name = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}.tmp")
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{uuid.uuid4().hex}.tmp")
     out = fsys.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
     target = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    if fsys.exists(target):
+        raise FileExistsError(target.toString())
     if not fsys.rename(tmp, target):
         raise OSError(f"could not publish {target}")
     return str(target.toString())
