@@ -112,12 +112,8 @@ def collection_field_validation(spark: SparkSession, tables_dir: str) -> DataFra
     return rows.select(*KEYS, F.col("named_drivers").isNull().alias("is_null"), "rule", "message")
 
 
-def rule_catalog_validation(spark: SparkSession, tables_dir: str, step_name: str = "policy_check") -> DataFrame:
-    """Check records against the active catalogue rules of one step, one row per error.
-
-    The rule catalogue is a small configuration table; its rows become the
-    checks (in ordinal order), evaluated as one projection over the records.
-    """
+def catalogue_checks(spark: SparkSession, tables_dir: str, step_name: str) -> list[Check]:
+    """The active catalogue rules of one step, in order.  The catalogue is a small configuration table."""
     catalogue = (
         load_table(spark, tables_dir, "validation_rules")
         .filter(F.col("active") & (F.col("step_name") == step_name))
@@ -125,8 +121,20 @@ def rule_catalog_validation(spark: SparkSession, tables_dir: str, step_name: str
         .select("field", "rule")
         .collect()
     )
-    checks = [Check(r.field, r.rule) for r in catalogue]
-    return error_rows(submissions(spark, tables_dir), checks, KEYS)
+    return [Check(r.field, r.rule) for r in catalogue]
+
+
+def rule_catalog_validation(spark: SparkSession, tables_dir: str, step_name: str = "policy_check") -> DataFrame:
+    """Check records against the active catalogue rules of one step, one row per error.
+
+    All rules are evaluated as one projection over the records.
+    """
+    return error_rows(submissions(spark, tables_dir), catalogue_checks(spark, tables_dir, step_name), KEYS)
+
+
+def rule_catalog_light_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check records against the catalogue's light_check step; an unknown rule is skipped with a warning."""
+    return error_rows(submissions(spark, tables_dir), catalogue_checks(spark, tables_dir, "light_check"), KEYS, strict=False)
 
 
 def _resolved_column(df: DataFrame, field: str) -> str | None:

@@ -48,6 +48,8 @@ FORMAT_READ_DEFAULTS = {
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
+    # An absent element is null, an empty one "", and outer spaces belong to the text.
+    "xml": {"rowTag": "record", "ignoreSurroundingSpaces": "false"},
 }
 # Reading back CSV written by this package: quoted values may hold line breaks.
 # multiLine makes each file one split, which suits Spark's own bounded part files.

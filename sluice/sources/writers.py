@@ -7,6 +7,8 @@
 * JSON output is JSON Lines; its part files are renamed to ``*.jsonl``.  Only
   file suffixes change, never folder names.
 * Formats that need flat columns (CSV, text) get nested columns as JSON text.
+* XML has one element per non-null value, so null and ``""`` stay apart.
+  Characters that XML cannot hold (most control characters) become U+FFFD.
 * Writes stay parallel.  ``singleFile: true`` adds one final exchange into a
   single task (``repartition(1)``), so everything before it still runs in
   parallel.
@@ -21,7 +23,7 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,7 +43,9 @@ FORMAT_WRITE_DEFAULTS = {
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
+    "xml": {"rowTag": "record", "rootTag": "records"},
 }
+NOT_IN_XML = r"[^\t\n\r\x20-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
 
 
 class SinkError(ValueError):
@@ -63,8 +67,21 @@ def normalize_mode(mode: str) -> str:
     return m
 
 
+def xml_text(value: Column, dtype: T.DataType) -> Column:
+    """The value with every character that XML cannot hold replaced, in nested text too."""
+    if isinstance(dtype, T.StringType):
+        return F.regexp_replace(value, NOT_IN_XML, "\ufffd")
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(value, lambda x: xml_text(x, dtype.elementType))
+    if isinstance(dtype, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*[xml_text(value[f.name], f.dataType).alias(f.name) for f in dtype.fields]))
+    return value
+
+
 def flatten_for(fmt: str, df: DataFrame) -> DataFrame:
-    """Turn array, struct and map columns into JSON text for flat formats."""
+    """Make columns fit the format: JSON text for nested ones in flat formats, and clean text for XML."""
+    if fmt == "xml":
+        return df.select(*[xml_text(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
     if fmt not in ("csv", "text"):
         return df
     nested = (T.ArrayType, T.StructType, T.MapType)

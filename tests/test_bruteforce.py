@@ -5,10 +5,12 @@ import math
 import os
 import re
 import unicodedata
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
-from sluice.plans import flows, lines, policies, records, sketches
+from sluice.functions.rules import Check
+from sluice.plans import dry_run, flows, lines, policies, records, sketches
 
 
 def table(sf_dir, name):
@@ -63,6 +65,48 @@ def test_rule_catalog_validation(spark, sf_dir):
     assert sorted(got) == sorted(want)
 
 
+def test_rule_catalog_light_check_skips_its_typo(spark, sf_dir, caplog):
+    rules = sorted((r for r in table(sf_dir, "validation_rules") if r["active"] and r["step_name"] == "light_check"),
+                   key=lambda r: (r["ordinal"], r["rule_id"]))
+    checks = [c for c in dict.fromkeys((r["field"], r["rule"]) for r in rules) if c[1].split(":")[0] in SHIPPED_RULE_NAMES]
+    assert len(checks) < len({(r["field"], r["rule"]) for r in rules})
+    want = []
+    for row in table(sf_dir, "policy_submissions"):
+        row = {k.lower(): v for k, v in row.items()}
+        failed = [c for c in checks if fails(value(row, c[0].lower()), c[1])]
+        want += [(row["submission_id"], pos, *c) for pos, c in enumerate(failed)]
+    got = [(r.submission_id, r.pos, r.field, r.rule) for r in records.rule_catalog_light_check(spark, sf_dir).collect()]
+    assert sorted(got) == sorted(want) and "skipping unknown rule" in caplog.text
+
+
+def test_rule_change_dry_run(spark, sf_dir):
+    broker = {b["batch_id"]: b["broker_id"] for b in table(sf_dir, "intake_batches")}
+    rules = sorted((r for r in table(sf_dir, "validation_rules") if r["active"] and r["step_name"] == "policy_check"),
+                   key=lambda r: (r["ordinal"], r["rule_id"]))
+    rules = list(dict.fromkeys((r["field"], r["rule"]) for r in rules if r["rule"].split(":")[0] in SHIPPED_RULE_NAMES))
+    now = [("policy_number", "notEmpty"), ("plate_number", "notEmpty"), ("driver_age", "notNull")]
+    counts, causes = defaultdict(Counter), defaultdict(Counter)
+    for row in table(sf_dir, "policy_submissions"):
+        b = broker.get(row["batch_id"])
+        before, failed = any(fails(row[f], t) for f, t in now), [c for c in rules if fails(value(row, c[0].lower()), c[1])]
+        counts[b].update(rows=1, now=before, then=bool(failed), rejected=bool(failed) and not before, accepted=before and not failed)
+        if failed and not before:
+            causes[b].update(failed)
+    want = {}
+    for b, n in counts.items():
+        main = max(rules, key=lambda c: (causes[b][c], -rules.index(c))) if n["rejected"] else (None, None)
+        want[b] = (n["rows"], n["now"], n["then"], n["rejected"], n["accepted"], *main)
+    assert {r.broker_id: tuple(r)[1:] for r in dry_run.rule_change_dry_run(spark, sf_dir).collect()} == want
+
+
+def test_equal_causes_of_new_rejections_go_to_the_first_rule(spark):
+    rows = [(1, "a", 5, None), (1, "", 200, None), (1, "a", 200, None), (2, "b", 30, "x")]
+    checks = [Check("age", "max:99"), Check("age", "min:18"), Check("age", "bogus"), Check("note", "notNull")]
+    counts, rules = dry_run.compare_rules(spark.createDataFrame(rows, "g int, p string, age int, note string"), [Check("p", "notEmpty")], checks, "g")
+    assert [c.token for c in rules.values()] == ["max:99", "min:18", "notNull"]
+    assert sorted(map(tuple, counts.collect())) == [(1, 3, 1, 3, 2, 0, 1, 1, 2), (2, 1, 0, 0, 0, 0, 0, 0, 0)]
+
+
 # The rule names the library ships.
 SHIPPED_RULE_NAMES = {"notNull", "notEmpty", "min", "max", "maxLength", "pattern", "inSet"}
 
