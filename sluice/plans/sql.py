@@ -593,6 +593,19 @@ SELECT policy_number, {", ".join(_NEWEST.format(a=x, known=f"{x} IS NOT NULL" +
 FROM n WHERE policy_number NOT IN ('', 'NULL') GROUP BY policy_number
 """
 
+BROKER_RETURN_FILES_SQL = f"""
+WITH o AS (SELECT *, coalesce(json_type(CASE WHEN json_valid(line) THEN line END) = 'OBJECT', false) AS obj FROM policy_lines
+           WHERE NOT regexp_matches(line, '^\\s*$')),
+r AS (SELECT 'policy_records' AS source_name, batch_id, line_no, NULL AS line, policy_number, plate_number, CAST(driver_age AS VARCHAR) AS driver_age FROM policy_submissions
+      UNION ALL
+      SELECT 'policy_inputs', batch_id, line_no, line, CASE WHEN obj THEN json_extract_string(line, '$.policy_number') END,
+             CASE WHEN obj THEN json_extract_string(line, '$.plate_number') END, CASE WHEN obj THEN json_extract_string(line, '$.driver_age') END FROM o)
+SELECT broker_id, coalesce(broker_id IN (SELECT broker_id FROM brokers WHERE broker_id IS NOT NULL), false) AS deliverable,
+       r.source_name, batch_id, line_no, policy_number, line,
+       concat_ws('; ', if({_FP}, 'policy_number is empty', NULL), if({_FQ}, 'plate_number is empty', NULL), if({_FA}, 'driver_age is null', NULL)) AS reasons
+FROM r LEFT JOIN intake_batches USING (batch_id) WHERE {_FAIL}
+"""
+
 QUERIES: dict[str, str] = {
     "validate_errors": VALIDATE_ERRORS_SQL,
     "validate_accepted": VALIDATE_ACCEPTED_SQL,
@@ -651,6 +664,7 @@ QUERIES: dict[str, str] = {
     "nightly_intake_cycle": NIGHTLY_INTAKE_CYCLE_SQL,
     "rejected_record_resolution": REJECTED_RECORD_RESOLUTION_SQL,
     "consolidated_policy_register": CONSOLIDATED_POLICY_REGISTER_SQL,
+    "broker_return_files": BROKER_RETURN_FILES_SQL,
 }
 
 
