@@ -59,6 +59,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p, _jvm(spark).org.apache.hadoop.fs.Path(dst)))
 
 
+def set_modified(spark: SparkSession, path: str, seconds: int) -> None:
+    """Set a file's modification time, on stores that keep one."""
+    fs, p = _fs_path(spark, path)
+    fs.setTimes(p, seconds * 1000, -1)
+
+
 def publish_text(spark: SparkSession, folder: str, text: str) -> str:
     """Add a small text record (a pointer or a mark) to ``folder``; the newest one wins.
 

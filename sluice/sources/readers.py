@@ -89,7 +89,8 @@ def read_source(spark: SparkSession, spec: dict, *, base_path: str | None = None
     if schema is not None and not as_lines:
         reader = reader.schema(schema)
     elif fmt == "csv":
-        opts.setdefault("inferSchema", "true")
+        # without a schema or a word about headers, columns are _c0, _c1, ..
+        opts = {**opts, "inferSchema": "true", "header": "false", **given}
     try:
         found = reader.options(**opts).load(path)
     except AnalysisException as exc:

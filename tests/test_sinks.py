@@ -38,3 +38,12 @@ def test_nested_columns_become_json_text_in_csv(spark, tmp_path):
     back = read_source(spark, {"name": "n", "path": str(tmp_path / "n"), "format": "csv",
                                "schema": "id long, e string"})
     assert back.first().e == '[{"field":"f","rule":"r","message":"m"}]'
+
+
+def test_csv_without_schema_has_numbered_columns_unless_it_has_a_header(spark, tmp_path):
+    from sluice.sources.readers import read_source
+
+    (tmp_path / "plain.csv").write_text("M1,30\nM2,40\n")
+    source = {"name": "c", "path": str(tmp_path / "plain.csv"), "format": "csv"}
+    assert read_source(spark, source).columns == ["_c0", "_c1"]
+    assert read_source(spark, {**source, "options": {"header": True}}).columns == ["M1", "30"]
