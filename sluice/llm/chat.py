@@ -24,6 +24,11 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(\\*)({_REST})", "$1$2$3")
 
 
+def turn_rank(role: Column) -> Column:
+    """Which of several turns with the same number comes first: system, user, assistant, then any other role."""
+    return F.when(role == "system", 0).when(role == "user", 1).when(role == "assistant", 2).otherwise(3)
+
+
 def _rendered(turn: Column) -> Column:
     return F.concat(F.lit(OPEN), turn["role"], F.lit("\n"), turn["text"], F.lit(CLOSE))
 
@@ -31,14 +36,15 @@ def _rendered(turn: Column) -> Column:
 def format_conversations(turns: DataFrame) -> DataFrame:
     """One row per conversation: conv_id, turns (role and escaped text, in order) and the formatted text.
 
-    Turns are ordered by turn number (null first), equal numbers by role and
-    text; repeated rows stay repeated turns.  A null role or text is empty; line
+    Turns are ordered by turn number (null first), equal numbers by role (system, user,
+    assistant, others) and text; repeated rows stay repeated turns.  A null role or text is empty; line
     breaks in a role become spaces.  A null conv_id is a conversation like any other.
     A conversation is one text and so is held by one task; its parts are not multiplied.
     """
     clean = lambda c: escape(F.coalesce(F.col(c), F.lit("")))
     parts = turns.select(
-        "conv_id", F.struct("turn", F.translate(clean("role"), "\n", " ").alias("role"), clean("text").alias("text")).alias("t")
+        "conv_id",
+        F.struct("turn", turn_rank(F.col("role")).alias("rank"), F.translate(clean("role"), "\n", " ").alias("role"), clean("text").alias("text")).alias("t"),
     )
     return (
         parts.groupBy("conv_id")
@@ -52,8 +58,7 @@ def assistant_examples(formatted: DataFrame, role: str = "assistant") -> DataFra
 
     ``prompt`` holds all preceding turns and the opening of the reply, ``reply``
     is the only part to train on (``loss_start`` and ``loss_end`` are its
-    character offsets in ``prompt || reply``).  Prompts are built when they are
-    selected; a job that needs only replies never makes them.
+    character offsets in ``prompt || reply``).
     """
     before = F.array_join(F.transform(F.slice("turns", F.lit(1), F.col("position")), _rendered), "")
     return (
@@ -83,29 +88,36 @@ def read_turns(text: Column) -> Column:
     )
 
 
+def trained_text(example: DataFrame) -> Column:
+    """What an example trains on: the part of prompt and reply that the loss mask covers, with its original characters."""
+    whole = F.concat(example["prompt"], example["reply"])
+    return unescape(F.substr(whole, example["loss_start"] + 1, example["loss_end"] - example["loss_start"]))
+
+
 def digest_examples(turns: DataFrame) -> DataFrame:
-    """Format conversations, read them back, and report sizes and digests of what came back.
+    """Format conversations, expand them into examples, and report sizes and digests of what can be read back.
 
-    Per conversation: n_turns, turns_sha256 (role and text of each turn, each
-    followed by a line break), loss_chars and loss_sha256 of the replies under the
-    loss mask, and formatted_chars.
+    Per conversation: n_turns and turns_sha256 (role and text of each turn, each
+    followed by a line break) from the formatted text, loss_chars and loss_sha256 of
+    what its examples train on, in order, formatted_chars, and n_examples.
     """
     formatted = format_conversations(turns)
-    replies = (
-        assistant_examples(formatted)
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "reply"))).alias("r"))
-        .select(F.col("conv_id").alias("c"), F.array_join(F.transform("r.reply", unescape), "").alias("loss"))
+    examples = assistant_examples(formatted)
+    trained = (
+        examples.select("conv_id", "position", trained_text(examples).alias("text"))
+        .groupBy(F.col("conv_id").alias("c"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "text"))).alias("parts"))
     )
     back = read_turns(F.col("text"))
     told = F.array_join(F.transform(back, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    loss = F.coalesce("loss", F.lit(""))
+    loss = F.coalesce(F.array_join("parts.text", ""), F.lit(""))
     sha = lambda c: F.sha2(F.encode(c, "UTF-8"), 256)
-    return formatted.join(replies, F.col("conv_id").eqNullSafe(F.col("c")), "left").select(
+    return formatted.join(trained, F.col("conv_id").eqNullSafe(F.col("c")), "left").select(
         "conv_id",
         F.size(back).cast("long").alias("n_turns"),
         sha(told).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"),
         sha(loss).alias("loss_sha256"),
         F.length("text").cast("long").alias("formatted_chars"),
+        F.coalesce(F.size("parts"), F.lit(0)).cast("long").alias("n_examples"),
     )

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.llm.chat import turn_rank
 from sluice.sources import fs
 
 DIGEST = 16  # bytes of a turn's digest
@@ -243,7 +244,6 @@ def gather_turns(turns: DataFrame) -> DataFrame:
     others) and text; repeated rows are repeated turns.  A null role or text is empty.
     """
     role = F.coalesce("role", F.lit(""))
-    rank = F.coalesce(F.array_position(F.array(*map(F.lit, ("others", "assistant", "user", "system"))), role), F.lit(0))
-    turn = F.struct("turn", (-rank).alias("rank"), role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    turn = F.struct("turn", turn_rank(F.col("role")).alias("rank"), role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     grouped = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("t"))
     return grouped.select("conv_id", F.transform("t", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"))
