@@ -28,26 +28,41 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of texts connected by a similarity of 0.8 or more over five-word n-grams, keep the one with the smallest id."""
-    groups = similar_documents(docs)
+    """Of texts connected by a similarity of 0.8 or more over five-word n-grams, keep the one with the smallest id.
+
+    Rows without an id are no one's copy and stay.  Of rows that share id and text one stays;
+    rows that share an id but not the text stay or go together.
+    """
+    groups = similar_documents(docs.filter("doc_id is not null"))
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(first, F.col("doc_id") == F.col("__id"), "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(first, F.col("doc_id") == F.col("__id"), "left_semi").unionByName(docs.filter("doc_id is null"))
+    return kept.withColumn("__text", F.xxhash64("text")).dropDuplicates(["doc_id", "__text"]).drop("__text")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take out 50-word passages that an earlier document has; drop documents of which nothing is left."""
+    """Take out 50-word passages that an earlier document has; drop documents of which nothing is left.
+
+    Texts that were empty before stay.  Rows without an id stay whole, and rows that share an id must share the text.
+    """
     rest = without_repeats(docs).filter("n_removed = 0 or n_removed < n_words")
     return rest.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target weights."""
+    """Repeat or leave out documents so that sources reach their target weights.
+
+    Documents without words or without an id are left out.
+    """
     return mixed_documents(docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Turn texts into piece ids."""
-    return with_pieces(docs.select("doc_id", "lang", "source", "text"), scored_model(docs)).select("doc_id", "lang", "source", "piece_ids", F.size("piece_ids").alias("n_pieces"))
+    """Turn texts into piece ids; the columns are doc_id, lang, source, piece_ids and n_pieces.
+
+    A null text has no pieces.  Every row is encoded, repeated ones too.
+    """
+    found = with_pieces(docs.select("doc_id", "lang", "source", "text"), scored_model(docs))
+    return found.select("doc_id", "lang", "source", "piece_ids", F.size("piece_ids").alias("n_pieces"))
 
 
 STAGES = [
