@@ -176,9 +176,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, tree_r
     leaders = shared.groupBy("band").agg(F.min("member").alias("leader"), F.max("member").alias("last")).filter("leader < last")
     pairs = shared.join(leaders.select("band", "leader"), "band").select("leader", "member").distinct().checkpoint()
     # a group whose first text also belongs to an earlier group joins that group as a whole
-    first = pairs.groupBy("member").agg(F.min("leader").alias("head"))
+    # (tables of one row per key are checkpointed before they are joined, so that a large group can be split over tasks)
+    first = pairs.groupBy("member").agg(F.min("leader").alias("head")).checkpoint()
     pairs = pairs.join(first.withColumnRenamed("member", "leader"), "leader").select(F.col("head").alias("leader"), "member").distinct().checkpoint()
-    sizes = pairs.groupBy("leader").agg(F.ceil(F.count("*") / tree_rows).alias("parts"), F.min("member").alias("first"))
+    sizes = pairs.groupBy("leader").agg(F.ceil(F.count("*") / tree_rows).alias("parts"), F.min("member").alias("first")).checkpoint()
     small = -(-pairs.count() // tree_rows) or 1
     placed = pairs.join(sizes, "leader").withColumn(
         "part", F.when(F.col("parts") > 1, F.pmod(F.xxhash64("member"), "parts")).otherwise(F.lit(0))

@@ -7,7 +7,8 @@ all of them advance through the trie and the Viterbi table together.
 
 A model file made by byte-pair merges holds merge ranks, not log scores; sums of
 ranks mean nothing.  :func:`learn_scores` gives its pieces log probabilities
-from how often the texts to encode use them.
+from how often the texts to encode use them.  Saved as a table, these scores are the
+model of all later runs, so that a text gets the same ids in every one of them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ from sluice.llm.textbytes import CHUNK_BYTES, chunks, span_hashes, use_text_batc
 from sluice.sources import fs
 
 SPACE, MARKER = 0x20, "▁"
+FEW_RUNS = 64  # as many of the longest runs are segmented one by one
 FALLBACK_COST = 10.0  # below the lowest score of any piece, for a character that no piece holds
 
 
@@ -116,11 +119,61 @@ class PieceModel:
         starts = np.flatnonzero(begins)
         return data, starts, np.append(starts[1:], len(data)), filled, lead
 
+    @cached_property
+    def _lists(self) -> tuple[list, list, list, list]:
+        """Trie and scores as lists, which are faster to read one by one."""
+        return self.base.tolist(), self.check.tolist(), self.value.tolist(), self.scores.tolist()
+
+    def _segment_one(self, run: bytes) -> np.ndarray:
+        """What :meth:`_segment` returns, for one run."""
+        base, check, value, scores = self._lists
+        lowest, n = float(self.scores.min()) - FALLBACK_COST, len(run)
+        best, back, piece = [-np.inf] * (n + 1), [0] * (n + 1), [-1] * (n + 1)
+        best[0] = 0.0
+        for at in range(n):
+            so_far, state, single = best[at], 0, False
+            if so_far == -np.inf:
+                continue
+            first = run[at]
+            alone = min(at + (1 if first < 0xC0 else 2 if first < 0xE0 else 3 if first < 0xF0 else 4), n)
+            for to in range(at, n):
+                ahead = base[state] + run[to]
+                if check[ahead] != state:
+                    break
+                state, number = ahead, value[ahead]
+                if number >= 0:
+                    single = single or to + 1 == alone
+                    if so_far + scores[number] > best[to + 1]:
+                        best[to + 1], back[to + 1], piece[to + 1] = so_far + scores[number], at, number
+            if not single and so_far + lowest > best[alone]:
+                best[alone], back[alone], piece[alone] = so_far + lowest, at, -1
+        out = np.full(n, -1, np.int64)
+        while n:
+            at = back[n]
+            if piece[n] < 0:
+                out[at:n] = self.byte_ids[list(run[at:n])]
+            else:
+                out[at] = piece[n]
+            n = at
+        return out
+
     def _segment(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Per byte of ``data``: the id of the piece that starts there, or -1."""
+        """Per byte of ``data``: the id of the piece that starts there, or -1.
+
+        All runs advance together.  The few longest would leave the others behind, so they are segmented one by one.
+        """
         order = np.argsort(-lengths, kind="stable")
-        begin, length = starts[order], lengths[order]
-        best = np.full(len(data) + len(starts) + 1, -np.inf)  # before byte i of run r: at begin + r + i
+        limit = max(int(lengths[order[FEW_RUNS]]) if len(order) > FEW_RUNS else 0, FEW_RUNS)
+        alone = np.searchsorted(-lengths[order], -limit, side="left")
+        out = self._segment_together(data, starts[order[alone:]], lengths[order[alone:]])
+        for run in order[:alone]:
+            here = slice(starts[run], starts[run] + lengths[run])
+            out[here] = self._segment_one(data[here].tobytes())
+        return out
+
+    def _segment_together(self, data: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Segments runs in order of falling length, all at once."""
+        best = np.full(len(data) + len(begin) + 1, -np.inf)  # before byte i of run r: at begin + r + i
         from_byte, piece = np.zeros(len(best), np.int64), np.full(len(best), -1, np.int64)
         table = begin + np.argsort(np.argsort(begin))
         best[table] = 0.0
@@ -280,10 +333,25 @@ def learn_scores(docs: DataFrame, model: PieceModel, rounds: int = 4) -> PieceMo
     return replace(model, scores=scores, ranked=False)
 
 
-def scored_model(docs: DataFrame, path: str | None = None) -> PieceModel:
-    """The model of a file, with scores learned from ``docs`` if the file has none."""
-    model = load_model(path)
-    return learn_scores(docs, model) if model.ranked else model
+def scored_model(docs: DataFrame, path: str | None = None, scores: str | None = None) -> PieceModel:
+    """The model of a file, with scores learned from ``docs`` if the file has none.
+
+    ``scores`` names a folder for learned scores: the first run saves them there, and later
+    ones load them whatever their documents are.
+    """
+    model, spark = load_model(path), docs.sparkSession
+    if not model.ranked:
+        return model
+    if scores and fs.exists(spark, f"{scores}/_SUCCESS"):
+        saved = sorted(tuple(r) for r in spark.read.parquet(scores).select("piece", "score").collect())
+        if len(saved) != len(model.scores):
+            raise ValueError(f"{scores} holds scores of another model")
+        return replace(model, scores=np.array([s for _, s in saved]), ranked=False)
+    learned = learn_scores(docs, model)
+    if scores:
+        rows = [(i, float(s)) for i, s in enumerate(learned.scores)]
+        spark.createDataFrame(rows, "piece int, score double").coalesce(1).write.parquet(scores)
+    return learned
 
 
 def with_pieces(docs: DataFrame, model: PieceModel, out: str = "piece_ids", restored: str | None = None) -> DataFrame:
@@ -327,9 +395,11 @@ def with_text(encoded: DataFrame, model: PieceModel, ids: str = "piece_ids", out
     return encoded.withColumn(out, decode(F.col(ids)))
 
 
-def encoded_documents(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+def encoded_documents(
+    spark: SparkSession, tables_dir: str, model_path: str | None = None, scores: str | None = None
+) -> DataFrame:
     """Encode every document and decode it again: its piece ids, their number, and whether the text came back."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    model = scored_model(docs, model_path)
+    model = scored_model(docs, model_path, scores)
     found = with_pieces(docs, model, restored="restored")
     return found.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "restored")
