@@ -11,12 +11,13 @@ from sluice.functions.stamps import format_stamp, resolve_run_time
 from sluice.functions.timecols import MICROS_PER_HOUR, hours_between
 from sluice.operators.audit import outcome_counts
 from sluice.operators.ordered import with_next_match
-from sluice.operators.validate import split, with_outcome
+from sluice.operators.validate import annotate, split, with_outcome
 from sluice.plans.lines import parsed_lines
 from sluice.plans.runlog import batches_to_redo
 from sluice.plans.shipped import SHIPPED_CHECKS
 from sluice.sources import fs, snapshots
 from sluice.sources.readers import load_table
+from sluice.sources.tableset import TableSet
 from sluice.sources.writers import write_frame
 
 QUARANTINE_FIELDS = ["quarantine_id", "batch_id", "policy_number", "driver_age", "plate_number"]
@@ -202,3 +203,50 @@ def rejected_record_resolution(spark: SparkSession, tables_dir: str) -> DataFram
     resolved = found.select(*keep, F.col("next_submission_id").alias("resolved_by"),
                             hours_between("next_received_at", "received_at").alias("hours_to_resolve"))
     return resolved.unionByName(rejected.filter(~named).select(*keep), allowMissingColumns=True)
+
+
+def only_partner(pairs: DataFrame, key: str, other: str) -> DataFrame:
+    """``(known_<key>, only_<other>)`` for each key that occurs with exactly one other value."""
+    ends = pairs.groupBy(key).agg(F.min(other).alias("low"), F.max(other).alias("high")).filter("low = high")
+    return ends.select(F.col(key).alias(f"known_{key}"), F.col("low").alias(f"only_{other}"))
+
+
+def rejected_record_repair(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Fill gaps of rejected typed records from accepted records and the master, and accept those that then pass.
+
+    A missing plate is the only one known for the policy number, a missing policy number the only
+    one known for the plate; then a missing age is the master's for the policy number.  Values that
+    are there never change.  ``filled`` names the filled fields.
+
+    Keeps two tables in ``state_dir`` (see :mod:`sluice.sources.tableset`): repaired records are added to
+    ``accepted`` unless an earlier run did so, and ``rejected`` is replaced by the open ones with the errors left.
+    """
+    fs.ensure_checkpoint_dir(spark)
+    policy, plate = "policy_number", "plate_number"
+    missing = lambda c: F.col(c).isNull() | (F.col(c) == "")
+    feed = load_table(spark, tables_dir, "policy_submissions").select("submission_id", "batch_id", "line_no", policy, "driver_age", plate)
+    master = load_table(spark, tables_dir, "policy_master").select(policy, plate, "driver_age")
+    accepted, rejected = split(feed, SHIPPED_CHECKS)
+    pairs = accepted.select(policy, plate).unionByName(master.select(policy, plate)).filter(~missing(policy) & ~missing(plate))
+    # tables of one row per key are checkpointed, so that the join can split a policy with many rejected records
+    plates, policies = only_partner(pairs, policy, plate).checkpoint(), only_partner(pairs, plate, policy).checkpoint()
+    ages = master.filter("driver_age is not null").select(F.col(policy).alias("aged"), F.col("driver_age").alias("known_age")).checkpoint()
+
+    # a record looks up only what it lacks, so complete ones don't meet in a join
+    rows = rejected.drop("validation_errors")
+    rows = rows.join(plates, missing(plate) & (F.col(policy) == F.col(f"known_{policy}")), "left")
+    rows = rows.join(policies, missing(policy) & (F.col(plate) == F.col(f"known_{plate}")), "left")
+    rows = rows.withColumns({c: F.coalesce(f"only_{c}", c) for c in (policy, plate)})
+    rows = rows.join(ages, F.col("driver_age").isNull() & (F.col(policy) == F.col("aged")), "left")
+    names = [F.when(F.col(value).isNotNull(), F.lit(c)) for c, value in ((policy, f"only_{policy}"), (plate, f"only_{plate}"), ("driver_age", "known_age"))]
+    rows = rows.withColumn("filled", F.concat_ws(",", *names)).withColumn("driver_age", F.coalesce("driver_age", "known_age"))
+    rows = annotate(rows.select(*feed.columns, "filled"), SHIPPED_CHECKS).checkpoint()
+
+    state = TableSet(spark, state_dir or fs.fresh_folder(spark, "record_repair"))
+    change, passes = state.begin(), F.size("validation_errors") == 0
+    repaired, done = rows.filter(passes).drop("validation_errors"), state.read("accepted")
+    change.append("accepted", repaired if done is None else repaired.join(done.select("submission_id"), "submission_id", "left_anti"))
+    change.replace("rejected", rows.filter(~passes))
+    change.commit()
+    outcome = F.when(passes, "repaired").otherwise("open").alias("outcome")
+    return rows.select("submission_id", "batch_id", "line_no", policy, "driver_age", plate, "filled", outcome)

@@ -606,6 +606,39 @@ SELECT broker_id, coalesce(broker_id IN (SELECT broker_id FROM brokers WHERE bro
 FROM r LEFT JOIN intake_batches USING (batch_id) WHERE {_FAIL}
 """
 
+MASTER_ROLLBACK_SQL = f"""
+WITH ok AS (SELECT *, batch_id IN (SELECT batch_id FROM intake_batches JOIN brokers USING (broker_id) WHERE active) AS allowed FROM policy_submissions WHERE NOT {_FAIL}),
+w AS (SELECT * FROM (SELECT 'before' AS side, * FROM ok UNION ALL SELECT 'after', * FROM ok WHERE allowed)
+      QUALIFY row_number() OVER (PARTITION BY side, policy_number ORDER BY event_time DESC, received_at DESC, submission_id DESC) = 1),
+m AS (SELECT side, p.* FROM policy_master p, (VALUES ('before'), ('after')) t(side)),
+x AS (SELECT side, policy_number, CASE WHEN m.version IS NULL OR w.event_time > m.updated_at AND (
+               w.driver_age IS DISTINCT FROM m.driver_age OR w.plate_number IS DISTINCT FROM m.plate_number OR w.premium IS DISTINCT FROM m.premium
+               OR w.start_date IS DISTINCT FROM m.start_date OR w.channel IS DISTINCT FROM m.channel)
+        THEN {{'age': w.driver_age, 'plate': w.plate_number, 'premium': w.premium, 'start': w.start_date, 'channel': w.channel, 'at': w.event_time}}
+        ELSE {{'age': m.driver_age, 'plate': m.plate_number, 'premium': m.premium, 'start': m.start_date, 'channel': m.channel, 'at': m.updated_at}} END AS v
+      FROM w FULL JOIN m USING (side, policy_number))
+SELECT policy_number, if(n.v IS NULL, 'removed', 'restored') AS action, n.v.age AS driver_age, n.v.plate AS plate_number, n.v.premium AS premium,
+       n.v.start AS start_date, n.v.channel AS channel, n.v.at AS updated_at
+FROM (FROM x WHERE side = 'before') o FULL JOIN (FROM x WHERE side = 'after') n USING (policy_number) WHERE o.v IS DISTINCT FROM n.v
+"""
+
+REJECTED_RECORD_REPAIR_SQL = f"""
+WITH pairs AS (SELECT policy_number, plate_number FROM policy_submissions WHERE NOT {_FAIL}
+               UNION SELECT policy_number, plate_number FROM policy_master WHERE NOT {_FP} AND NOT {_FQ}),
+plates AS (SELECT policy_number, min(plate_number) AS only_plate FROM pairs GROUP BY 1 HAVING count(DISTINCT plate_number) = 1),
+policies AS (SELECT plate_number, min(policy_number) AS only_policy FROM pairs GROUP BY 1 HAVING count(DISTINCT policy_number) = 1),
+r AS (SELECT submission_id, batch_id, line_no, driver_age, if(s.policy_number IS NULL OR s.policy_number = '', coalesce(only_policy, s.policy_number), s.policy_number) AS policy_number,
+             if(s.plate_number IS NULL OR s.plate_number = '', coalesce(only_plate, s.plate_number), s.plate_number) AS plate_number,
+             (s.policy_number IS NULL OR s.policy_number = '') AND only_policy IS NOT NULL AS p, (s.plate_number IS NULL OR s.plate_number = '') AND only_plate IS NOT NULL AS q
+      FROM (SELECT * FROM policy_submissions WHERE {_FAIL}) s LEFT JOIN plates USING (policy_number) LEFT JOIN policies ON s.plate_number = policies.plate_number),
+a AS (SELECT r.* REPLACE (coalesce(r.driver_age, m.driver_age) AS driver_age), r.driver_age IS NULL AND m.driver_age IS NOT NULL AS g
+      FROM r LEFT JOIN policy_master m ON r.policy_number = m.policy_number)
+SELECT submission_id, batch_id, line_no, policy_number, driver_age, plate_number,
+       concat_ws(',', if(p, 'policy_number', NULL), if(q, 'plate_number', NULL), if(g, 'driver_age', NULL)) AS filled,
+       if({_FAIL}, 'open', 'repaired') AS outcome
+FROM a
+"""
+
 QUERIES: dict[str, str] = {
     "validate_errors": VALIDATE_ERRORS_SQL,
     "validate_accepted": VALIDATE_ACCEPTED_SQL,
@@ -665,6 +698,8 @@ QUERIES: dict[str, str] = {
     "rejected_record_resolution": REJECTED_RECORD_RESOLUTION_SQL,
     "consolidated_policy_register": CONSOLIDATED_POLICY_REGISTER_SQL,
     "broker_return_files": BROKER_RETURN_FILES_SQL,
+    "master_rollback": MASTER_ROLLBACK_SQL,
+    "rejected_record_repair": REJECTED_RECORD_REPAIR_SQL,
 }
 
 

@@ -61,3 +61,20 @@ def test_incremental_rerun_from_the_same_mark_replaces_its_rows(spark, sf_dir, t
     first = spark.read.parquet(f"{state}/accepted").count()
     rework.incremental_batch_intake(spark, sf_dir, state_dir=state, since="2026-03-01 00:00:00")
     assert spark.read.parquet(f"{state}/accepted").count() == first
+
+
+def test_a_second_rollback_changes_nothing(spark, sf_dir, tmp_path):
+    root = str(tmp_path / "master")
+    assert policies.master_rollback(spark, sf_dir, master_root=root).count() > 0
+    assert policies.master_rollback(spark, sf_dir, master_root=root).count() == 0
+
+
+def test_repaired_records_are_accepted_once(spark, sf_dir, tmp_path):
+    from sluice.sources.tableset import TableSet
+
+    first = rework.rejected_record_repair(spark, sf_dir, state_dir=str(tmp_path))
+    rows = bag(first.collect())
+    outcomes = first.groupBy("outcome").count().collect()
+    assert bag(rework.rejected_record_repair(spark, sf_dir, state_dir=str(tmp_path)).collect()) == rows
+    state = TableSet(spark, str(tmp_path))
+    assert {("repaired", state.read("accepted").count()), ("open", state.read("rejected").count())} == set(map(tuple, outcomes))
