@@ -250,8 +250,9 @@ def repeated_spans(docs: DataFrame, window: int = 50, hot_anchor: int = HOT_ANCH
     found = found.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     if total.get(True):
         passages = texts(True).mapInArrow(single, "id long, passage long, starts array<long>")
-        # one row per passage, checkpointed so that the join can split a passage that many documents share
-        smallest = passages.groupBy("passage").agg(F.min("id").alias("smallest")).checkpoint()
+        # one row per shared passage, checkpointed so that the join can split one that many documents have
+        ends = passages.groupBy("passage").agg(F.min("id").alias("smallest"), F.max("id").alias("largest"))
+        smallest = ends.filter("smallest < largest").drop("largest").checkpoint()
         again = passages.join(smallest, "passage").filter("id > smallest")
         spans = F.transform("starts", lambda x: F.struct(x.alias("first"), (x + window).alias("last")))
         found = found.unionByName(again.select("id", spans.alias("spans")))
