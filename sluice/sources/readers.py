@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.sources import fs
 
 CORRUPT_COLUMN = "_corrupt_record"
 

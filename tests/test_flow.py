@@ -6,7 +6,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from sluice.plans.documents import FlowDocumentError, check_document
 from sluice.plans.flow import run_flow
