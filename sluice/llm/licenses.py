@@ -18,7 +18,6 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sluice.llm.textbytes import chunks, lower_ascii, mix, run_hashes, span_hashes, use_text_batches, word_spans
 
