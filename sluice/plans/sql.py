@@ -639,6 +639,88 @@ SELECT submission_id, batch_id, line_no, policy_number, driver_age, plate_number
 FROM a
 """
 
+WEEKLY_VALUE_DRIFT_SQL = """
+WITH r AS (
+  SELECT CAST(date_trunc('week', timezone('UTC', received_at)) AS DATE) AS week, driver_age, premium, vehicle, channel
+  FROM policy_submissions),
+v AS (
+  SELECT 'driver_age' AS field, week, CAST(driver_age AS DOUBLE) AS x, NULL AS t FROM r
+  UNION ALL SELECT 'premium', week, premium, NULL FROM r
+  UNION ALL SELECT 'vehicle.year', week, CAST(vehicle.year AS DOUBLE), NULL FROM r
+  UNION ALL SELECT 'channel', week, NULL, channel FROM r
+  UNION ALL SELECT 'vehicle.make', week, NULL, vehicle.make FROM r),
+c AS (SELECT field, week, x, t, count(*) AS n FROM v WHERE x IS NOT NULL OR t IS NOT NULL GROUP BY ALL),
+w AS (
+  SELECT field, week, sum(n) AS total, lag(week) OVER f AS previous_week, lag(sum(n)) OVER f AS previous_total
+  FROM c GROUP BY field, week WINDOW f AS (PARTITION BY field ORDER BY week)),
+p AS (
+  SELECT w.field, w.week, c.x, c.t, c.n / w.total AS share FROM w JOIN c USING (field, week) WHERE previous_week IS NOT NULL
+  UNION ALL
+  SELECT w.field, w.week, c.x, c.t, -c.n / w.previous_total FROM w JOIN c ON c.field = w.field AND c.week = w.previous_week),
+s AS (SELECT field, week, x, t, sum(share) AS moved FROM p GROUP BY ALL),
+u AS (SELECT field, week, x, moved, sum(moved) OVER (PARTITION BY field, week, x IS NULL ORDER BY x) AS upto FROM s),
+d AS (
+  SELECT field, week, CASE WHEN max(x) IS NULL THEN sum(abs(moved)) / 2 ELSE max(abs(upto)) END AS distance
+  FROM u GROUP BY field, week)
+SELECT field, week, CAST(total AS BIGINT) AS value_count, previous_week, round(distance, 15) AS distance
+FROM w LEFT JOIN d USING (field, week)
+"""
+
+BROKER_SILENCE_SQL = """
+WITH g AS (
+  SELECT broker_id, received_at,
+         epoch_us(received_at) - lag(epoch_us(received_at)) OVER (PARTITION BY broker_id ORDER BY received_at) AS gap
+  FROM intake_batches),
+b AS (
+  SELECT broker_id, count(*) AS batches, max(received_at) AS last_received_at, median(gap) / 86400000000.0 AS usual
+  FROM g GROUP BY broker_id),
+s AS (
+  SELECT *, ((SELECT max(epoch_us(received_at)) FROM intake_batches) - epoch_us(last_received_at)) / 86400000000.0 AS silent
+  FROM b)
+SELECT broker_id, broker_code, coalesce(batches, 0) AS batches, last_received_at, silent AS silent_days,
+       usual AS usual_gap_days, CASE WHEN usual > 0 THEN silent / usual END AS silence_ratio
+FROM brokers LEFT JOIN s USING (broker_id) WHERE active
+"""
+
+_SPACE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+
+def _compared(column: str) -> str:
+    trimmed = f"regexp_replace({column}, '^" + _SPACE + "|" + _SPACE + "$', '', 'g')"
+    return f"translate({trimmed}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+
+
+POLICY_ERASURE_SQL = """
+WITH q AS (SELECT DISTINCT {number} AS p FROM policy_master WHERE NOT is_active AND {number} <> ''),
+m AS (SELECT {number} AS p, count(*) AS n FROM policy_master GROUP BY 1),
+s AS (SELECT {number} AS p, count(*) AS n FROM policy_submissions GROUP BY 1),
+k AS (SELECT {number} AS p, count(*) AS n FROM quarantined_policies GROUP BY 1),
+l AS (
+  SELECT translate(line, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS line,
+         {stated} AS p
+  FROM (SELECT line, CASE WHEN json_valid(line) THEN json_extract_string(line, '$.policy_number') END AS stated FROM policy_lines)),
+f AS (
+  SELECT q.p, count(*) AS n FROM q JOIN l
+  ON l.p = q.p OR (contains(line, q.p) AND regexp_matches(line, '(^|[^A-Z0-9])' || regexp_escape(q.p) || '($|[^A-Z0-9])'))
+  GROUP BY q.p)
+SELECT p AS policy_number, coalesce(m.n, 0) AS master_rows, coalesce(s.n, 0) AS submission_rows,
+       coalesce(f.n, 0) AS line_rows, coalesce(k.n, 0) AS quarantine_rows
+FROM q LEFT JOIN m USING (p) LEFT JOIN s USING (p) LEFT JOIN f USING (p) LEFT JOIN k USING (p)
+""".replace("{number}", _compared("policy_number")).replace("{stated}", _compared("stated"))
+
+# the extract without its tokens
+EXTRACT_VALUES_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT submission_id, policy_number, CAST(floor(driver_age / 10) * 10 AS BIGINT) AS age_from,
+         CASE WHEN isfinite(premium) THEN floor(premium / 500) * 500 ELSE premium END AS premium_from, vehicle.make AS make,
+         CAST(date_trunc('month', timezone('UTC', event_time)) AS DATE) AS event_month
+  FROM policy_submissions WHERE NOT {_FAIL}),
+g AS (
+  SELECT age_from, premium_from, make, event_month, count(*) AS n FROM a
+  GROUP BY ALL HAVING count(DISTINCT policy_number) >= 5)
+SELECT age_from, premium_from, make, event_month FROM g, range(n)
+"""
+
 QUERIES: dict[str, str] = {
     "validate_errors": VALIDATE_ERRORS_SQL,
     "validate_accepted": VALIDATE_ACCEPTED_SQL,
@@ -699,6 +781,9 @@ QUERIES: dict[str, str] = {
     "consolidated_policy_register": CONSOLIDATED_POLICY_REGISTER_SQL,
     "broker_return_files": BROKER_RETURN_FILES_SQL,
     "master_rollback": MASTER_ROLLBACK_SQL,
+    "weekly_value_drift": WEEKLY_VALUE_DRIFT_SQL,
+    "broker_silence": BROKER_SILENCE_SQL,
+    "policy_erasure": POLICY_ERASURE_SQL,
     "rejected_record_repair": REJECTED_RECORD_REPAIR_SQL,
 }
 
