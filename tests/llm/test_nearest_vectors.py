@@ -28,7 +28,7 @@ def test_both_trees_are_pruned(monkeypatch):
 
 def test_many_cells_give_the_exact_best(spark, monkeypatch):
     monkeypatch.setattr(topk, "DATA_BLOCK", 100)
-    monkeypatch.setattr(topk, "QUERY_BLOCK", 10)
+    monkeypatch.setattr(topk, "QUERY_BLOCK", 20)
     met, found_in = [], topk._found_in
     monkeypatch.setattr(topk, "_found_in", lambda meetings, *a: (met.append(meetings), found_in(meetings, *a))[1])
     vectors = clustered(np.random.default_rng(2), 12, 100)
