@@ -44,6 +44,12 @@ def list_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, str]]:
     )
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders directly in ``folder``."""
+    fs, p = _fs_path(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+
 def list_folder_values(spark: SparkSession, folder: str, key: str) -> list[int]:
     """The integer values ``v`` of the ``key=v`` subfolders directly in ``folder``."""
     fs, p = _fs_path(spark, folder)
