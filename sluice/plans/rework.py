@@ -119,7 +119,8 @@ def restart_uncommitted_batches(spark: SparkSession, tables_dir: str, state_dir:
 
     A batch's accepted and rejected rows lie together in its own partition of
     ``<state_dir>/records`` or ``<state_dir>/inputs`` (column outcome), so redoing
-    it replaces both sides at once and leaves other batches untouched.  New run
+    it replaces both sides at once and leaves other batches untouched; a batch that has no rows any more
+    ends up empty.  New run
     rows (next attempt, status committed) are appended to
     ``<state_dir>/ingest_runs``, which the next restart reads too.
     """
@@ -143,6 +144,12 @@ def restart_uncommitted_batches(spark: SparkSession, tables_dir: str, state_dir:
     result = redo.join(rows, "batch_id", "left").select(
         "batch_id", "last_status", "attempts", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
     )
+    empty = {r.batch_id for r in result.filter("rows = 0").select("batch_id").collect()}
+    for name, df in (("records", typed), ("inputs", lines)):
+        # a write replaces only the partitions it has rows for
+        for batch in empty.intersection(fs.list_folder_values(spark, f"{state}/{name}", "batch_id")):
+            nothing = with_outcome(df, SHIPPED_CHECKS).drop("batch_id").limit(0)
+            write_frame(nothing, f"{state}/{name}/batch_id={batch}", "parquet", "overwrite")
     runs = load_table(spark, tables_dir, "ingest_runs").select("run_id")
     if logged is not None:
         runs = runs.unionByName(logged.select("run_id"))

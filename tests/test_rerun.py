@@ -55,6 +55,24 @@ def test_a_second_restart_redoes_nothing(spark, sf_dir, tmp_path):
     assert runs.count() == len(redone) == runs.select("run_id").distinct().count()
 
 
+def test_a_redone_batch_without_rows_loses_its_old_output(spark, sf_dir, tmp_path):
+    state, later = str(tmp_path / "restart"), str(tmp_path / "later")
+    rework.restart_uncommitted_batches(spark, sf_dir, state_dir=state)
+    sizes = {r.batch_id: r["count"] for r in spark.read.parquet(f"{state}/records").groupBy("batch_id").count().collect()}
+    batch = min(sizes)
+    tables = {n: spark.read.parquet(f"{sf_dir}/{n}.parquet") for n in ("policy_submissions", "policy_lines", "intake_batches", "ingest_runs")}
+    tables["policy_submissions"] = tables["policy_submissions"].filter(F.col("batch_id") != batch)
+    runs = tables["ingest_runs"]
+    failed = runs.limit(1).withColumns({"batch_id": F.lit(batch), "attempt": F.lit(99), "status": F.lit("failed"), "run_id": F.lit(10**9)})
+    tables["ingest_runs"] = runs.unionByName(failed)
+    for name, table in tables.items():
+        table.write.parquet(f"{later}/{name}.parquet")
+    again = rework.restart_uncommitted_batches(spark, later, state_dir=state).collect()
+    assert [(r.batch_id, r.rows) for r in again] == [(batch, 0)]
+    del sizes[batch]
+    assert {r.batch_id: r["count"] for r in spark.read.parquet(f"{state}/records").groupBy("batch_id").count().collect()} == sizes
+
+
 def test_incremental_rerun_from_the_same_mark_replaces_its_rows(spark, sf_dir, tmp_path):
     state = str(tmp_path / "inc2")
     rework.incremental_batch_intake(spark, sf_dir, state_dir=state, since="2026-03-01 00:00:00")
