@@ -70,6 +70,25 @@ def test_windows_survive_a_restart_and_match_a_replay(spark, tmp_path):
     assert late == sum(v[2] for v in brute_force().values())
 
 
+def test_batches_that_share_a_micro_batch_keep_their_own_watermarks(spark, tmp_path):
+    src, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    shape = "batch_id long, received_at timestamp, policy_number string, event_time timestamp"
+
+    def land_and_run(batches):  # ids fall while landing times rise; two batches land at midnight, two a day later
+        rows = [(9 - i if i < 4 else 9, T0 + dt.timedelta(days=i // 2, minutes=i % 2), pn, T0 + dt.timedelta(minutes=m)) for i in batches for m, pn in TRIGGERS[i]]
+        spark.createDataFrame(rows, shape).repartition(3).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(shape).parquet(src)
+        return windowed_counts_with_lateness(stream, CHECKS, out, arrival=("batch_id", "received_at"))
+
+    land_and_run(range(4))
+    partials = land_and_run(range(4, len(TRIGGERS)))
+    assert len(os.listdir(partials)) == 2
+    got = {r.window_start.astimezone(dt.timezone.utc): (r.rows, r.rejected_rows, r.dropped_rows)
+           for r in final_window_counts(spark, partials).collect()}
+    assert got == brute_force()
+    assert spark.read.parquet(f"{out}/late").count() == sum(v[2] for v in brute_force().values())
+
+
 def test_mark_folders_are_listed_by_epoch(spark, tmp_path):
     from sluice.sources import fs
 
