@@ -143,6 +143,19 @@ def test_frequent_values_keeps_a_value_exactly_at_the_share(spark):
     assert got == {"B": 7}
 
 
+def test_frequent_values_take_time_in_proportion_to_the_rows():
+    import time
+
+    import pandas as pd
+
+    from sluice.operators.frequent import _local_candidates
+
+    # Made-up values: "B" is in each of 100 batches, at exactly the share; all others are new every time.
+    batches = (pd.DataFrame({"k": ["B"] * 100 + [f"{i}-{j}" for j in range(9900)]}) for i in range(100))
+    start = time.monotonic()
+    found = list(_local_candidates("k", 0.01)(batches))
+    assert [list(f["k"]) for f in found] == [["B"]]
+    assert time.monotonic() - start < 20  # about 3 s; a minute if every value's count is kept
 
 def test_blank_policy_numbers_are_never_reported_as_frequent(spark, tmp_path):
     from sluice.plans.sketches import frequent_policy_numbers
