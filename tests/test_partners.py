@@ -39,6 +39,14 @@ def test_xml_intake_writes_both_sides_even_when_nothing_is_rejected(spark, tmp_p
     assert os.path.exists(f"{out}/rejected/_SUCCESS") and empty.count() == 0
 
 
+def test_xml_files_stay_small_unless_one_is_asked_for(spark, tmp_path):
+    rows = spark.range(250_000).coalesce(1)
+    write_frame(rows, str(tmp_path / "many"), "xml")
+    write_frame(rows, str(tmp_path / "one"), "xml", single_file=True)
+    assert len(glob.glob(f"{tmp_path}/many/part-*")) == 3 and len(glob.glob(f"{tmp_path}/one/part-*")) == 1
+    assert read_source(spark, {"name": "x", "path": str(tmp_path / "many"), "format": "xml", "schema": "id long"}).distinct().count() == 250_000
+
+
 def test_each_broker_finds_only_its_own_records(spark, tmp_path):
     tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
 
