@@ -371,7 +371,7 @@ def sink_jsonl(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
 
 def sink_single_file(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                      run_time: datetime | str | None = None) -> DataFrame:
-    """Write accepted records as exactly one JSON Lines file; validation stays parallel."""
+    """Write accepted records as exactly one JSON Lines file; validation and, on mounted folders, writing stay parallel."""
     out = _out(spark, out_dir, "sink_single_file")
     df = split(submissions(spark, tables_dir), SHIPPED_CHECKS)[0]
     path = f"{out}/accepted"

@@ -47,3 +47,27 @@ def test_csv_without_schema_has_numbered_columns_unless_it_has_a_header(spark, t
     source = {"name": "c", "path": str(tmp_path / "plain.csv"), "format": "csv"}
     assert read_source(spark, source).columns == ["_c0", "_c1"]
     assert read_source(spark, {**source, "options": {"header": True}}).columns == ["M1", "30"]
+
+
+def test_single_file_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id", "if(id % 3 = 0, null, concat('é', id)) as s")
+
+    def refuse(self, *args):
+        raise AssertionError("all rows would go to one task")
+
+    monkeypatch.setattr(type(rows), "repartition", refuse)
+    out = tmp_path / "one"
+    data_files = lambda: [f for f in out.iterdir() if f.name.startswith("part-")]
+    read = lambda: sorted((r.id, r.s) for r in spark.read.schema(rows.schema).json(str(out)).collect())
+    expected = sorted((r.id, r.s) for r in rows.collect())
+    for _ in range(2):
+        assert write_frame(rows, str(out), "json", "overwrite", single_file=True).rows == 1000
+        assert len(data_files()) == 1 and (out / "_SUCCESS").exists() and read() == expected
+    write_frame(rows, str(out), "json", "append", single_file=True)
+    assert len(data_files()) == 2 and read() == sorted(expected * 2)
+    monkeypatch.undo()
+    with pytest.raises(Exception, match="already exists"):
+        write_frame(rows, str(out), "json", "error", single_file=True)
+    assert write_frame(rows.filter("id < 0"), str(out), "json", "overwrite", single_file=True).rows == 0
+    assert len(data_files()) == 1 and read() == []
+    assert [f.name for f in tmp_path.iterdir()] == ["one"]
