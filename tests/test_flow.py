@@ -186,3 +186,23 @@ def test_append_renames_only_new_parts(spark, tmp_path):
     names = sorted(os.listdir(out))
     assert "part-old.json" in names
     assert any(n.startswith("part-") and n.endswith(".jsonl") for n in names)
+
+
+def test_stored_flows_list_a_shared_source_once_and_see_each_others_output(spark, tmp_path, monkeypatch):
+    from sluice.plans import flow, lines
+
+    root = str(tmp_path / "root")
+    land(f"{root}/few", GOOD[:2])
+    land(f"{root}/many", GOOD[:5])
+    wanted = [("few", "out/a"), ("out/a", "out/b"), ("many", "out/a"), ("out/a", "out/b"), ("few", "out/c"), ("many", "out/d"), ("few", "out/e")]
+    docs = []
+    for source, out in wanted:
+        docs.append(json.dumps(intake_document(source, out, f"{out}_ko", save_mode="overwrite")))
+    table = spark.createDataFrame([(i, f"flow {i}", d) for i, d in enumerate(docs)], "flow_id long, flow_name string, document string")
+    table.write.parquet(str(tmp_path / "flow_definitions.parquet"))
+    read, seen = flow.read_source, []
+    monkeypatch.setattr(flow, "read_source", lambda s, src, **kw: seen.append(src["path"]) or read(s, src, **kw))
+    report = lines.run_stored_flows(spark, str(tmp_path), root, run_time=RUN_TIME).collect()
+    accepted = {r.flow_id: r.rows for r in report if r.path and not r.path.endswith("_ko")}
+    assert accepted == {0: 2, 1: 2, 2: 5, 3: 5, 4: 2, 5: 5, 6: 2}, report
+    assert seen == ["few", "out/a", "many", "out/a"]
