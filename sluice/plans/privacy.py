@@ -21,6 +21,7 @@ from sluice.sources.tableset import TableSet
 
 NUMBERED = {"policy_master": "master_rows", "policy_submissions": "submission_rows", "quarantined_policies": "quarantine_rows"}
 LINE_KEY = ["batch_id", "line_no"]
+SHARES = 16  # tasks that the rows of one policy number, or the lines with one word, are dealt over
 
 
 def _upper(text: Column) -> Column:
@@ -32,6 +33,17 @@ def compared_number(number: Column) -> Column:
     return _upper(F.regexp_replace(number, r"(?U)^\s+|\s+$", ""))
 
 
+def join_spread(rows: DataFrame, wanted: DataFrame, column: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with the much smaller ``wanted`` by ``column``, with every value's rows dealt over several tasks.
+
+    One fleet policy may hold a tenth of a table, and one word may stand in every line.  Each
+    share of the rows, those without a value too, meets its own copy of ``wanted``.
+    """
+    copies = wanted.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    dealt = rows.withColumn("_share", F.floor(F.rand(0) * SHARES).cast("int"))
+    return dealt.join(copies, [column, "_share"], how).drop("_share")
+
+
 def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("[A-Z0-9]+"), F.lit(0)))
 
@@ -45,10 +57,11 @@ def lines_that_name(lines: DataFrame, requests: DataFrame) -> DataFrame:
     A-Z or 0-9 is only looked for as the policy_number.
     """
     named = parse_object(F.col("line"), T.StructType([T.StructField("policy_number", T.StringType())]))["policy_number"]
-    stated = lines.select(*LINE_KEY, compared_number(named).alias("request")).join(requests, "request", "left_semi")
+    stated = join_spread(lines.select(*LINE_KEY, compared_number(named).alias("request")), requests, "request", "left_semi")
     longest = F.array_max(F.transform(_words(F.col("request")), lambda w: F.struct(F.length(w).alias("length"), w.alias("word"))))["word"]
     wanted = requests.withColumn("word", longest).filter("word is not null")
-    near = lines.select(*LINE_KEY, F.explode(_words(_upper(F.col("line")))).alias("word")).join(wanted, "word").select(*LINE_KEY, "request").distinct()
+    words = lines.select(*LINE_KEY, F.explode(_words(_upper(F.col("line")))).alias("word"))
+    near = join_spread(words, wanted, "word").select(*LINE_KEY, "request").distinct()
     quoted = F.concat(F.lit(r"(?<![A-Z0-9])\Q"), F.replace("request", F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Z0-9])"))
     found = near.join(lines.dropDuplicates(LINE_KEY), LINE_KEY).filter(F.regexp_like(_upper(F.col("line")), quoted))
     return stated.unionByName(found.select(*LINE_KEY, "request")).distinct()
@@ -77,7 +90,7 @@ def policy_erasure(spark: SparkSession, tables_dir: str, state_dir: str | None =
         rows = table(name).withColumn("request", compared_number(F.col("policy_number")))
         covered = rows.groupBy("request").agg(F.count("*").alias(column))
         proof = proof.join(covered, "request", "left")
-        change.replace(name, rows.join(requests, "request", "left_anti").drop("request"))
+        change.replace(name, join_spread(rows, requests, "request", "left_anti").drop("request"))
 
     lines = table("policy_lines")
     named = lines_that_name(lines, requests).checkpoint()

@@ -34,6 +34,24 @@ def test_erasure_removes_exactly_the_counted_rows(spark, sf_dir, tmp_path):
     assert TableSet(spark, state).read("erasures").count() == proof.count()
 
 
+def test_rows_of_one_policy_are_dealt_over_several_tasks(spark):
+    rows = spark.range(8000).selectExpr("id", "case when id % 4 = 0 then null when id % 100 = 1 then 'other' else 'fleet' end as request")
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        for wanted, how, count in (("fleet", "left_semi", 5920), ("other", "left_anti", 7920), ("fleet", "inner", 5920)):
+            requests = spark.createDataFrame([(wanted,)], "request string")
+            found = privacy.join_spread(rows, requests, "request", how)
+            sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == count == found.select("id").distinct().count() and max(sizes) < count / 2
+            assert found.columns == ["request", "id"]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_extract_values_match_sql(spark, sf_dir):
     extract = privacy.pseudonymised_policy_extract(spark, sf_dir)
     assert_same(extract.drop("policy_token", "plate_token"), EXTRACT_VALUES_SQL, sf_dir)
