@@ -48,20 +48,41 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("[A-Z0-9]+"), F.lit(0)))
 
 
+def sought_words(requests: DataFrame) -> DataFrame:
+    """``(request, word)``: the word to look each policy number up by, among those in it.
+
+    Rare words come first, by the power of ten of the numbers that share them, then long ones.  A year or a
+    product code stands in many numbers and most lines, and would pair each of these lines with each number.
+    """
+    words = requests.select("request", F.explode(_words(F.col("request"))).alias("word"))
+    shared = words.groupBy("word").agg(F.count("*").alias("requests"))
+    rank = F.struct(F.floor(F.log10("requests")), -F.length("word"), "word")
+    return join_spread(words, shared, "word").groupBy("request").agg(F.min_by("word", rank).alias("word"))
+
+
+def words_like(words: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``words`` whose word has the length and the first character of some word in ``wanted``.
+
+    However many words are wanted, they have few lengths and first characters, so these are broadcast.
+    """
+    form = {"_length": F.length("word"), "_initial": F.left("word", F.lit(1))}
+    forms = wanted.select(*(c.alias(n) for n, c in form.items())).distinct()
+    return words.withColumns(form).join(F.broadcast(forms), [*form], "left_semi").drop(*form)
+
+
 def lines_that_name(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """``(batch_id, line_no, request)`` for every line that holds a requested policy number.
 
     Either it is the policy_number of the line's JSON object, or it stands anywhere in the
     line, in any case, with no letter or digit beside it.  Such a number has all its words in common with
-    the line, so lines are looked up by its longest word and then searched.  A number without any
+    the line, so lines are looked up by one of its words and then searched.  A number without any
     A-Z or 0-9 is only looked for as the policy_number.
     """
     named = parse_object(F.col("line"), T.StructType([T.StructField("policy_number", T.StringType())]))["policy_number"]
     stated = join_spread(lines.select(*LINE_KEY, compared_number(named).alias("request")), requests, "request", "left_semi")
-    longest = F.array_max(F.transform(_words(F.col("request")), lambda w: F.struct(F.length(w).alias("length"), w.alias("word"))))["word"]
-    wanted = requests.withColumn("word", longest).filter("word is not null")
+    wanted = sought_words(requests).checkpoint()
     words = lines.select(*LINE_KEY, F.explode(_words(_upper(F.col("line")))).alias("word"))
-    near = join_spread(words, wanted, "word").select(*LINE_KEY, "request").distinct()
+    near = join_spread(words_like(words, wanted), wanted, "word").select(*LINE_KEY, "request").distinct()
     quoted = F.concat(F.lit(r"(?<![A-Z0-9])\Q"), F.replace("request", F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Z0-9])"))
     found = near.join(lines.dropDuplicates(LINE_KEY), LINE_KEY).filter(F.regexp_like(_upper(F.col("line")), quoted))
     return stated.unionByName(found.select(*LINE_KEY, "request")).distinct()

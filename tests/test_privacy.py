@@ -20,6 +20,18 @@ def test_lines_are_found_by_any_spelling_and_only_by_the_whole_number(spark):
     assert found == {(1, "MTR-1"), (3, "MTR-1"), (4, "MTR-1"), (9, "MTR-1"), (6, "77"), (10, "A\\EB")}
 
 
+def test_numbers_are_looked_up_by_a_word_that_few_of_them_share(spark):
+    looked_up = {f"MTR-2024-{n}": str(n) for n in range(10, 40)} | {"MTR-2024-00017": "00017", "CAR-FL-00017": "00017", "MTR-2024": "2024"}
+    requests = spark.createDataFrame([(r,) for r in (*looked_up, "--")], "request string")
+    assert {r.request: r.word for r in privacy.sought_words(requests).collect()} == looked_up
+
+
+def test_only_words_of_a_wanted_form_are_looked_up(spark):
+    words = spark.createDataFrame([(1, "POLICY"), (1, "NUMBER"), (1, "000017"), (1, "000018"), (1, "17"), (1, "100017"), (2, None), (2, "000017")], "line_no long, word string")
+    wanted = spark.createDataFrame([("A-000017", "000017"), ("B-X1", "X1")], "request string, word string")
+    assert sorted(privacy.words_like(words, wanted).collect()) == [(1, "000017"), (1, "000018"), (2, "000017")]
+
+
 def test_erasure_removes_exactly_the_counted_rows(spark, sf_dir, tmp_path):
     state = str(tmp_path / "state")
     proof = privacy.policy_erasure(spark, sf_dir, state_dir=state)
