@@ -21,16 +21,19 @@ from sluice.sources.tableset import TableSet
 
 NUMBERED = {"policy_master": "master_rows", "policy_submissions": "submission_rows", "quarantined_policies": "quarantine_rows"}
 LINE_KEY = ["batch_id", "line_no"]
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 SHARES = 16  # tasks that the rows of one policy number, or the lines with one word, are dealt over
 
 
 def _upper(text: Column) -> Column:
-    return F.translate(text, ascii_lowercase, ascii_uppercase)
+    """``text`` with a-z, and no other letters, in upper case; ASCII texts need no look at single characters."""
+    ascii_only = F.octet_length(text) == F.char_length(text)
+    return F.when(ascii_only, F.upper(text)).otherwise(F.translate(text, ascii_lowercase, ascii_uppercase))
 
 
 def compared_number(number: Column) -> Column:
     """A policy number without outer white space and with a-z in upper case."""
-    return _upper(F.regexp_replace(number, r"(?U)^\s+|\s+$", ""))
+    return _upper(F.trim(number, F.lit(WHITE_SPACE)))
 
 
 def join_spread(rows: DataFrame, wanted: DataFrame, column: str, how: str = "inner") -> DataFrame:

@@ -20,6 +20,15 @@ def test_lines_are_found_by_any_spelling_and_only_by_the_whole_number(spark):
     assert found == {(1, "MTR-1"), (3, "MTR-1"), (4, "MTR-1"), (9, "MTR-1"), (6, "77"), (10, "A\\EB")}
 
 
+def test_numbers_compare_without_outer_white_space_and_with_a_to_z_in_upper_case(spark):
+    inner = [(f"{chr(c)}ab {chr(c)}{chr(c)}",) for c in range(1, 0x3100)]
+    rows = spark.createDataFrame([*inner, (None,), ("",), (" \r\n",), ("stra\xdfe \u0131",)], "t string")
+    plain = F.translate(F.regexp_replace("t", r"(?U)^\s+|\s+$", ""), privacy.ascii_lowercase, privacy.ascii_uppercase)
+    assert rows.filter(~privacy.compared_number(F.col("t")).eqNullSafe(plain)).count() == 0
+    plan = rows.select(privacy.compared_number(F.col("t")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan
+
+
 def test_numbers_are_looked_up_by_a_word_that_few_of_them_share(spark):
     looked_up = {f"MTR-2024-{n}": str(n) for n in range(10, 40)} | {"MTR-2024-00017": "00017", "CAR-FL-00017": "00017", "MTR-2024": "2024"}
     requests = spark.createDataFrame([(r,) for r in (*looked_up, "--")], "request string")
