Keep only records that can replace a reject in rejected_record_resolution

Symptom: the job shuffled 591 MB for 0.07 GB of submissions.
Evidence: every accepted record, once under its plate and once under any plate, went through five exchanges, although few belong to a policy and plate with a rejected record; the rejected records were found three times.
Fix: one semi join keeps the accepted records whose policy and plate a rejected record has, before any ordering. Its result and the rejected records are checkpointed, so the join can split a policy that holds many records and nothing is read again. No side is broadcast by hint.
Effect: at 1 GB of input CPU 902 -> 431 s, shuffle 6.60 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 0.56 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 738 -> 478 MB; at 6 GB of input CPU 3960 -> 1410 s, shuffle 40.91 -> 10.90 GB, spill 0.00 -> 0.06 GB, read 8.43 -> 3.39 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 705 -> 956 MB; with hot keys, at 1 GB of input CPU 864 -> 439 s, shuffle 6.60 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 0.57 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 738 -> 478 MB.

@@ -188,6 +188,14 @@ def quarantine_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def asked_for(offered: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``offered`` whose ``keys`` some row of ``wanted`` has.
+
+    Checkpointed, so that the join can split a key that holds many rows, whatever is done with the result.
+    """
+    return offered.join(wanted.select(*keys), keys, "left_semi").checkpoint()
+
+
 def rejected_record_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rejected typed record (copies dropped): the first later accepted record that replaces it, if any.
 
@@ -196,14 +204,16 @@ def rejected_record_resolution(spark: SparkSession, tables_dir: str) -> DataFram
     Per policy and plate, records are ordered only within hours, so a policy that
     holds many records is spread over many groups.
     """
+    fs.ensure_checkpoint_dir(spark)
     feed = load_table(spark, tables_dir, "policy_submissions").select(
         "submission_id", "batch_id", "policy_number", "plate_number", "driver_age", "received_at")
     accepted, rejected = split(feed, SHIPPED_CHECKS)
-    rejected = rejected.dropDuplicates(["submission_id"]).drop("driver_age", "validation_errors")
+    rejected = rejected.dropDuplicates(["submission_id"]).drop("driver_age", "validation_errors").checkpoint()
     named = F.coalesce(F.col("policy_number") != "", F.lit(False))
     # "" stands for any plate: every accepted record answers under its plate and under ""
     wanted = rejected.filter(named).withColumn("plate_number", F.coalesce("plate_number", F.lit("")))
     offered = accepted.withColumn("plate_number", F.explode(F.array(F.col("plate_number"), F.lit(""))))
+    offered = asked_for(offered.drop("batch_id", "driver_age"), wanted, ["policy_number", "plate_number"])
     hour = F.floor(F.unix_micros("received_at") / F.lit(MICROS_PER_HOUR))
     found = with_next_match(wanted, offered, ["policy_number", "plate_number"], "received_at", "submission_id", hour)
     keep = ["submission_id", "batch_id", "policy_number"]
